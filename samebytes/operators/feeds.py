@@ -55,17 +55,25 @@ def feed_quality(records: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(GROUP_KINDS)}, {stack}) AS (kind, n_records)")
 
 
-def _set_table(groups: DataFrame) -> DataFrame:
+def member_sets(groups: DataFrame) -> DataFrame:
     """Distinct non-empty member sets per size with their record counts."""
-    sets = (groups.where(F.col("n_files") > 0)
+    return (groups.where(F.col("n_files") > 0)
             .groupBy("size", "paths")
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.max("publish_time").alias("last_publish_time")))
+
+
+def with_set_id(sets: DataFrame) -> DataFrame:
     set_id = F.sha2(F.concat_ws("\u0000", F.col("size").cast("string"), F.array_join("paths", "\u0000")), 256)
     return sets.withColumn("set_id", set_id).withColumn("n_files", F.size("paths").cast("bigint"))
 
 
 def final_groups(groups: DataFrame) -> DataFrame:
+    """Final groups of a set of accepted group records (see ``final_sets``)."""
+    return final_sets(member_sets(groups))
+
+
+def final_sets(sets: DataFrame) -> DataFrame:
     """Member sets that no record of the same size strictly contains.
 
     Exact, without comparing every pair of records of a size:
@@ -78,7 +86,7 @@ def final_groups(groups: DataFrame) -> DataFrame:
     4. Only sets still undecided (possible when groups overlap) are tested
        against all larger sets sharing a member.
     """
-    sets = materialize(_set_table(groups))
+    sets = materialize(with_set_id(sets))
     members = sets.select("size", "set_id", "n_files", F.explode("paths").alias("path"))
     top = (members.groupBy("size", "path")
            .agg(F.max_by(F.struct("n_files", "set_id"), F.struct("n_files", "set_id")).alias("t"))

@@ -28,7 +28,7 @@ class KeyedTable:
         self.bucket_keys = list(bucket_keys or keys)
         self.n_buckets = n_buckets
 
-    def _bucketed(self, df: DataFrame) -> DataFrame:
+    def bucketed(self, df: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.n_buckets)).cast("int")
         return df.withColumn(BUCKET, bucket)
 
@@ -38,10 +38,20 @@ class KeyedTable:
 
     def create(self, df: DataFrame) -> None:
         """Write the initial content, replacing any earlier table in the folder."""
-        out = self._bucketed(df)
+        out = self.bucketed(df)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(BUCKET).parquet(self.folder))
 
+    def exists(self) -> bool:
+        """True once the table holds at least one bucket of rows."""
+        spark = SparkSession.getActiveSession()
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return False
+        return any(st.getPath().getName().startswith(BUCKET + "=") for st in fs.listStatus(hpath))
+
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         spark = SparkSession.getActiveSession()
         df = spark.read.parquet(self.folder)
@@ -54,10 +64,23 @@ class KeyedTable:
         """Upsert ``incoming``: ``combine(current, incoming)`` gives the new rows
         of the touched buckets. ``combine`` must be idempotent for a repeated
         merge of the same rows to change nothing."""
-        incoming = materialize(self._bucketed(incoming))
+        if not self.exists():
+            self.create(combine(incoming.limit(0), incoming))
+            return
+        incoming = materialize(self.bucketed(incoming))
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return
         current = self.read(touched)
-        merged = materialize(self._bucketed(combine(current, incoming.drop(BUCKET))))
+        merged = materialize(self.bucketed(combine(current, incoming.drop(BUCKET))))
         self._write(merged, "overwrite")
+
+
+def replace_by_key(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge rule: incoming rows replace stored rows with the same key."""
+    keys = list(keys)
+
+    def combine(current: DataFrame, incoming: DataFrame) -> DataFrame:
+        incoming = incoming.dropDuplicates(keys)
+        return current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+    return combine
