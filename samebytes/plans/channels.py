@@ -88,6 +88,21 @@ def manifest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.quarantine(_manifest(spark, data_dir))
 
 
+MANIFEST_QUARANTINE_SQL = """
+WITH msgs AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition_id, record_offset) AS rn
+                 FROM manifest_records) WHERE rn = 1
+), txt AS (SELECT *, TRY(decode(record_value)) AS t FROM msgs)
+SELECT partition_id, record_offset, reason, raw_value FROM (
+  SELECT partition_id, record_offset,
+         CASE WHEN record_value IS NULL THEN 'null_value'
+              WHEN t IS NULL OR NOT json_valid(t) OR json_type(t) <> 'OBJECT' THEN 'bad_json'
+              WHEN json_type(t, '$.fileName') IS DISTINCT FROM 'VARCHAR' THEN 'no_file_name' END AS reason,
+         t AS raw_value
+  FROM txt) WHERE reason IS NOT NULL
+"""
+
+
 def attach_file_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte size and readability from the store for each announced path."""
     return M.attach_file_size(M.accepted_announcements(_manifest(spark, data_dir)),
@@ -127,6 +142,14 @@ def unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                M.accepted_announcements(_manifest(spark, data_dir)))
 
 
+UNANNOUNCED_FILES_SQL = _with(ACCEPTED_SQL, """
+listed AS (
+  SELECT path, length AS size, split_part(substr(path, 16), '/', 1) AS label FROM dataset_files
+  WHERE starts_with(path, '/data/trainset/') AND regexp_full_match(substr(path, 16), '[^/]+/[^/]+')
+    AND (suffix(path, 'jpg') OR suffix(path, 'png'))
+)""", "SELECT label, path, size FROM listed WHERE path NOT IN (SELECT path FROM acc)")
+
+
 def manifest_label_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announcements whose declared class differs from the path's folder."""
     return M.label_mismatch(M.accepted_announcements(_manifest(spark, data_dir)))

@@ -266,3 +266,78 @@ def survivor_manifest(spark: SparkSession, data_dir: str, out_dir: str | None =
 SURVIVOR_MANIFEST_SQL = _with(GROUPS_SQL, """
 SELECT label, path, size FROM listed
 WHERE path NOT IN (SELECT path FROM plan WHERE action = 'remove')""")
+
+
+def scan_and_announce_files(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            root: str = DEFAULT_ROOT, suffixes=DEFAULT_SUFFIXES) -> DataFrame:
+    """Scan the root, keep the suffixes and announce each file on the manifest
+    channel under a fresh random UUID key; returns the messages as read back.
+
+    The root check runs before anything is written, so a missing root
+    announces nothing.
+    """
+    from samebytes.functions.announcements import parse_announcements
+    from samebytes.plans.publishing import publish_manifest
+    from samebytes.sources.channels import read_channel
+    out_dir = out_dir or fresh_dir(spark, "scan_and_announce_files")
+    store = read_store(spark, data_dir)
+    L.require_root(store, root)
+    files = L.listed_files(store, root, suffixes).select("label", "path")
+    publish_manifest(files, f"{out_dir}/manifest")
+    sent = parse_announcements(read_channel(spark, f"{out_dir}/manifest"))
+    return sent.select(F.col("record_key").cast("string").alias("record_key"),
+                       F.col("label").alias("main_class"), F.col("path").alias("file_name"))
+
+
+ANNOUNCED_FILES_SQL = _with(LISTED_FILES_SQL, """
+SELECT label AS main_class, path AS file_name FROM listed""")
+
+
+def publish_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Manifest messages of the listed files, read back as JSON text values."""
+    from samebytes.plans.publishing import publish_manifest as publish
+    from samebytes.sources.channels import read_channel
+    out_dir = out_dir or fresh_dir(spark, "publish_manifest")
+    publish(listed(spark, data_dir).select("label", "path"), f"{out_dir}/manifest")
+    return read_channel(spark, f"{out_dir}/manifest").select(
+        F.col("record_value").cast("string").alias("value"))
+
+
+def keep_multi_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size buckets of two or more listed files (the size test)."""
+    return shared_size_buckets(spark, data_dir)
+
+
+KEEP_MULTI_MEMBER_SQL = SHARED_SIZE_BUCKETS_SQL
+
+
+def publish_duplicate_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Duplicate groups written to the group channel, read back as hex key and value."""
+    from samebytes.plans.channels import publish_groups
+    from samebytes.sources.channels import read_channel
+    out_dir = out_dir or fresh_dir(spark, "publish_duplicate_groups")
+    groups = G.duplicate_groups(hashed(spark, data_dir, keep=False))
+    publish_groups(groups, f"{out_dir}/group_channel", f"{out_dir}/unpublishable")
+    return read_channel(spark, f"{out_dir}/group_channel").select(
+        F.lower(F.hex("record_key")).alias("key_hex"), F.col("record_value").cast("string").alias("value"))
+
+
+PUBLISH_DUPLICATE_GROUPS_SQL = _with(GROUPS_SQL, """
+SELECT lower(lpad(hex(size), 16, '0')) AS key_hex, array_to_string(paths, '|') AS value FROM grp
+WHERE NOT list_bool_or(list_transform(paths, lambda p: strpos(p, '|') > 0))""")
+
+
+def publish_removal_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The removal total published as one summary message, read back decoded."""
+    from samebytes.functions.codecs import decode_int32_be
+    from samebytes.sources.channels import read_channel
+    out_dir = out_dir or fresh_dir(spark, "publish_removal_summary")
+    n = removal_total(spark, data_dir).first()["n_remove"]
+    publish_summary(spark, n, f"{out_dir}/summary", SUMMARY_TOPIC)
+    return read_channel(spark, f"{out_dir}/summary").select(
+        decode_int32_be("record_key").cast("int").alias("key"), decode_int32_be("record_value").alias("n_remove"))
+
+
+PUBLISH_REMOVAL_SUMMARY_SQL = _with(GROUPS_SQL, """
+SELECT 0 AS key, CAST(coalesce(sum(CASE WHEN n_labels = 1 THEN n_files - 1 ELSE n_files END), 0) AS BIGINT)
+       AS n_remove FROM grp""")

@@ -270,3 +270,13 @@ def dedup_to_fixpoint(spark: SparkSession, data_dir: str, max_rounds: int = 10)
         files = materialize(files.join(removed, "path", "left_anti"))
     return spark.createDataFrame(rows, "round int, n_files_in bigint, n_groups bigint, n_remove bigint")
 
+
+
+DEDUP_TO_FIXPOINT_SQL = _with(GROUPS_SQL, """,
+r1 AS (
+  SELECT 1 AS round, (SELECT count(*) FROM listed) AS n_files_in, (SELECT count(*) FROM grp) AS n_groups,
+         (SELECT count(*) FROM plan WHERE action = 'remove') AS n_remove
+)
+SELECT CAST(round AS INTEGER) AS round, n_files_in, n_groups, n_remove FROM r1
+UNION ALL
+SELECT 2, n_files_in - n_remove, 0, 0 FROM r1 WHERE n_remove > 0""")
