@@ -67,18 +67,21 @@ def group_stats(hashed: DataFrame) -> DataFrame:
     """Array-free statistics per group of two or more readable files.
 
     Columns: size, content_hash, n_files, n_labels, keeper (smallest path).
-    The distinct-label count is a two-level aggregate (per label, then per
-    group), both with map-side partial aggregation. A null label counts as
-    one class of its own.
+    One aggregate with one shuffle: the distinct labels of a group are
+    gathered as a set, which is deduplicated inside each task before the
+    shuffle and can never grow past the number of classes, whatever the size
+    of the group. A null label counts as one class of its own.
     """
-    per_label = (hashed.where(F.col("readable"))
-                 .groupBy(*GROUP_KEY, "label")
-                 .agg(F.count(F.lit(1)).alias("n"), F.min("path").alias("first")))
-    return (per_label.groupBy(*GROUP_KEY)
-            .agg(F.sum("n").cast("bigint").alias("n_files"),
-                 F.count(F.lit(1)).alias("n_labels"),
-                 F.min("first").alias("keeper"))
-            .where(F.col("n_files") > 1))
+    return (hashed.where(F.col("readable"))
+            .groupBy(*GROUP_KEY)
+            .agg(F.count(F.lit(1)).alias("n_files"),
+                 F.collect_set("label").alias("_labels"),
+                 F.max(F.col("label").isNull().cast("int")).alias("_null_label"),
+                 F.min("path").alias("keeper"))
+            .where(F.col("n_files") > 1)
+            .select(*GROUP_KEY, "n_files",
+                    (F.size("_labels") + F.col("_null_label")).cast("bigint").alias("n_labels"),
+                    "keeper"))
 
 
 def verified_duplicate_groups(files: DataFrame,
