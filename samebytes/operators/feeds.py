@@ -43,11 +43,11 @@ def feed_quality(records: DataFrame) -> DataFrame:
             .when(F.size(members) > F.size(F.array_distinct(members)), "repeated_member")
             .when(F.array_contains(parts, ""), "empty_member")
             .otherwise("ok"))
-    per_message = (records.groupBy("topic", "partition_id", "record_offset")
-                   .agg(F.count(F.lit(1)).alias("copies"),
-                        F.first("record_key").alias("record_key"),
-                        F.first("record_value").alias("record_value"))
-                   .select("copies", kind.alias("kind")))
+    # Redeliveries repeat verbatim, so the kind is computed per row before the
+    # shuffle and only (message id, kind) is moved, never the value bytes.
+    per_message = (records.select("topic", "partition_id", "record_offset", kind.alias("kind"))
+                   .groupBy("topic", "partition_id", "record_offset")
+                   .agg(F.count(F.lit(1)).alias("copies"), F.first("kind").alias("kind")))
     totals = per_message.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("redelivered"),
         *[F.count_if(F.col("kind") == k).alias(k) for k in GROUP_KINDS[1:]])

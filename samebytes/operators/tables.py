@@ -33,12 +33,12 @@ class KeyedTable:
         return df.withColumn(BUCKET, bucket)
 
     def _write(self, df: DataFrame, mode: str) -> None:
-        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        (df.repartition(BUCKET).write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.folder))
 
     def create(self, df: DataFrame) -> None:
         """Write the initial content, replacing any earlier table in the folder."""
-        out = self.bucketed(df)
+        out = self.bucketed(df).repartition(BUCKET)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(BUCKET).parquet(self.folder))
 

@@ -10,8 +10,6 @@ import tempfile
 
 import pytest
 
-from tests.compare import duckdb_views  # noqa: F401  (re-exported for tests)
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")

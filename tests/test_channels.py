@@ -25,6 +25,7 @@ def test_big_endian_round_trip(spark):
 
 
 def test_manifest_acceptance_and_reasons(spark):
+    # Made-up messages for the test, several deliberately malformed.
     values = [
         b'{"mainClass": "cat", "fileName": "/d/cat/a.jpg", "extra": 1}',
         b'{\n "fileName": "/d/caf\\u00e9/b.jpg"\n}',
@@ -106,6 +107,7 @@ def test_connected_groups_match_union_find(spark):
 
 
 def test_feed_quality_kinds(spark):
+    # Made-up channel messages for the test, with deliberately broken keys and values.
     k = struct.pack(">q", 4)
     rows = [(k, b"a|b", 0, 0), (k, b"a|b", 0, 0), (b"short", b"a|b", 0, 1), (None, b"a|b", 0, 2),
             (k, None, 0, 3), (k, b"|", 0, 4), (k, b"a", 0, 5), (k, b"a|b|a", 0, 6), (k, b"a|b|", 0, 7),
