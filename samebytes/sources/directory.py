@@ -31,3 +31,44 @@ def scan_directory(spark: SparkSession, root: str, with_content: bool = True) ->
             F.col("length")]
     cols.append(F.col("content") if with_content else F.lit(None).cast("binary").alias("content"))
     return raw.select(*cols)
+
+
+HASHED_SCHEMA = "path string, size bigint, readable boolean, content_hash string"
+
+
+def hash_files(files: DataFrame) -> DataFrame:
+    """SHA-256 of the files named in ``files`` (path, size), read on the executors.
+
+    The paths must be reachable from every executor (a shared mount). Only
+    the rows given are opened, so callers pass just the duplicate candidates.
+    The reader is defined inside this function so it is shipped to the
+    executors by value and needs nothing but the standard library and
+    PyArrow there. Each file is read in 1 MiB pieces, so files of any size are
+    hashed without holding them in memory; a file that cannot be read gets
+    readable = false and a null digest.
+    """
+    def sha256_of_files(batches):
+        import hashlib
+
+        import pyarrow as pa
+
+        for batch in batches:
+            digests, readable = [], []
+            for path in batch.column("path").to_pylist():
+                try:
+                    h = hashlib.sha256()
+                    with open(path, "rb") as fh:
+                        for piece in iter(lambda: fh.read(1 << 20), b""):
+                            h.update(piece)
+                    digests.append(h.hexdigest())
+                    readable.append(True)
+                except OSError:
+                    digests.append(None)
+                    readable.append(False)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), batch.column("size"), pa.array(readable, pa.bool_()),
+                 pa.array(digests, pa.string())],
+                names=["path", "size", "readable", "content_hash"])
+
+    return files.select("path", F.col("size").cast("bigint").alias("size")).mapInArrow(
+        sha256_of_files, HASHED_SCHEMA)

@@ -83,3 +83,18 @@ def test_directory_scan(spark):
     with pytest.raises(FileNotFoundError):
         scan_directory(spark, os.path.join(root, "top.jpg"))
     assert files.where(F.col("label") == "cat").count() == 2
+
+
+def test_directory_plan_hashes_only_shared_sizes(spark):
+    from samebytes.plans.directory import dedup_directory, hashed_directory
+    root = tempfile.mkdtemp(prefix="tree-")
+    for rel, data in [("cat/a.jpg", b"SAME"), ("cat/b.jpg", b"SAME"), ("dog/c.jpg", b"SAME"),
+                      ("dog/d.jpg", b"DIFF"), ("cat/e.jpg", b"unique size")]:
+        full = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as fh:
+            fh.write(data)
+    hashed = {r["path"][len(root):] for r in hashed_directory(spark, root).collect()}
+    assert hashed == {"/cat/a.jpg", "/cat/b.jpg", "/dog/c.jpg", "/dog/d.jpg"}
+    plan = {r["path"][len(root):]: r["action"] for r in dedup_directory(spark, root).collect()}
+    assert plan == {"/cat/a.jpg": "remove", "/cat/b.jpg": "remove", "/dog/c.jpg": "remove"}
