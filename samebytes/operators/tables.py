@@ -60,14 +60,19 @@ class KeyedTable:
         return df.drop(BUCKET)
 
     def merge(self, incoming: DataFrame,
-              combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+              combine: Callable[[DataFrame, DataFrame], DataFrame],
+              cut_incoming: bool = True) -> None:
         """Upsert ``incoming``: ``combine(current, incoming)`` gives the new rows
         of the touched buckets. ``combine`` must be idempotent for a repeated
-        merge of the same rows to change nothing."""
+        merge of the same rows to change nothing. ``cut_incoming=False`` skips
+        checkpointing the incoming rows when they are already cheap to
+        recompute (a persisted micro-batch)."""
         if not self.exists():
             self.create(combine(incoming.limit(0), incoming))
             return
-        incoming = materialize(self.bucketed(incoming))
+        incoming = self.bucketed(incoming)
+        if cut_incoming:
+            incoming = materialize(incoming)
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         if not touched:
             return

@@ -3,12 +3,12 @@
 A channel folder is an append-only set of Parquet files with the Kafka
 record columns (see ``tables.RECORD_SCHEMA``). Each publish writes its own
 sub-folder ``batch=<id>`` in overwrite mode, so re-running the same batch id
-replaces its messages instead of adding them twice. Offsets continue from
-the largest offset already in the folder, so they grow with publish order.
+replaces its messages instead of adding them twice.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,26 +32,31 @@ def read_channel(spark: SparkSession, folder: str) -> DataFrame:
             .parquet(folder).select(*RECORD_SCHEMA.fieldNames()))
 
 
+# Offsets are (sequence << 33) + row number inside the writing task, and the
+# task's index is the partition: unique per message and increasing with the
+# publish sequence, without reading the channel back.
+_ROW_BITS = 33
+_EPOCH = 1_577_836_800  # 2020-01-01T00:00:00Z, origin of time-based sequences
+
+
 def publish(messages: DataFrame, folder: str, topic: str, batch_id: int | str | None = None) -> str:
     """Append messages (``record_key``, ``record_value`` binary) to a channel folder.
 
-    Returns the sub-folder written. Publishing never reads the messages back
-    to the driver; only the channel's largest offset is fetched.
+    ``batch_id`` names the sub-folder; an integer batch id (a streaming
+    micro-batch) is also the offset sequence, otherwise the publish time in
+    seconds is. Returns the sub-folder written.
     """
-    spark = messages.sparkSession
     batch = str(batch_id) if batch_id is not None else uuid.uuid4().hex
     target = f"{folder.rstrip('/')}/batch={batch}"
-    base = 0
-    if _folder_exists(spark, folder):
-        existing = read_channel(spark, folder).where(~F.input_file_name().contains(f"/batch={batch}/"))
-        top = existing.agg(F.max("record_offset")).first()[0]
-        base = 0 if top is None else top + 1
+    seq = int(batch_id) if isinstance(batch_id, int) else int(time.time()) - _EPOCH
+    part = F.spark_partition_id()
+    row = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     out = messages.select(
         F.col("record_key").cast("binary").alias("record_key"),
         F.col("record_value").cast("binary").alias("record_value"),
         F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition_id"),
-        (F.lit(base) + F.monotonically_increasing_id()).alias("record_offset"),
+        part.alias("partition_id"),
+        (F.lit(seq).cast("bigint") * F.lit(1 << _ROW_BITS) + row).alias("record_offset"),
         F.current_timestamp().alias("publish_time"),
     )
     out.write.mode("overwrite").parquet(target)

@@ -106,7 +106,7 @@ def _group_sink(out_dir: str, also: Callable[[DataFrame, int], None] | None = No
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = _revisions(batch)
-        table.merge(rows, replace_by_key(["size", "content_hash"]))
+        table.merge(rows, replace_by_key(["size", "content_hash"]), cut_incoming=False)
         _write_batch(rows, f"{out_dir}/revisions", batch_id)
         if also is not None:
             also(rows, batch_id)
@@ -145,7 +145,7 @@ def stream_size_buckets(files: DataFrame, out_dir: str, trigger: dict | None = N
         rows = (batch.select("size", F.array_sort("members").alias("paths"),
                              F.size("members").cast("bigint").alias("n_files"))
                 .where(F.col("n_files") > 1))
-        table.merge(rows, replace_by_key(["size"]))
+        table.merge(rows, replace_by_key(["size"]), cut_incoming=False)
     return [lambda: _start(updates, f"{out_dir}/checkpoints/buckets", _with_persisted(sink), trigger=trigger)]
 
 
@@ -173,7 +173,7 @@ def stream_removal_plan(files: DataFrame, out_dir: str, trigger: dict | None = N
     plan = KeyedTable(f"{out_dir}/plan", ["path"])
 
     def also(rows: DataFrame, batch_id: int) -> None:
-        plan.merge(_plan_rows(rows), replace_by_key(["path"]))
+        plan.merge(_plan_rows(rows), replace_by_key(["path"]), cut_incoming=False)
     return [detection_stage(files, out_dir, trigger=trigger, also=also)]
 
 
@@ -208,7 +208,7 @@ def class_counts_stage(revisions: DataFrame, out_dir: str, trigger: dict | None
               .groupBy("label").agg(F.count(F.lit(1)).alias("n_remove")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, replace_by_key(["label"]))
+        table.merge(batch, replace_by_key(["label"]), cut_incoming=False)
     return lambda: _start(counts, f"{out_dir}/checkpoints/class_counts", _with_persisted(sink), trigger=trigger)
 
 
@@ -275,7 +275,7 @@ def stream_feed_final_groups(records: DataFrame, out_dir: str, trigger: dict | N
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = FD.with_set_id(batch)
-        sets_table.merge(rows, replace_by_key(["size", "set_id"]))
+        sets_table.merge(rows, replace_by_key(["size", "set_id"]), cut_incoming=False)
         touched = rows.select("size").distinct()
         scope = sets_table.read().join(touched, "size", "left_semi")
         final = FD.with_set_id(FD.final_sets(scope.select("size", "paths", "n_records", "last_publish_time")))
@@ -316,7 +316,7 @@ def stream_manifest_ingest(records: DataFrame, out_dir: str, trigger: dict | Non
         F.count(F.lit(1)).alias("n_messages"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, replace_by_key(["path"]))
+        table.merge(batch, replace_by_key(["path"]), cut_incoming=False)
     return [_quarantine_stage(records, out_dir, trigger),
             lambda: _start(per_path, f"{out_dir}/checkpoints/announcements", _with_persisted(sink),
                            trigger=trigger)]
