@@ -10,8 +10,9 @@ DEFAULT_SUFFIXES = ("jpg", "png")
 # such groups for N files, which bounds the broadcast side.
 HOT_GROUP_ROWS = 100_000
 
-# Largest number of rows we allow on the build side of a broadcast join.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest number of rows we allow on the build side of a broadcast join
+# (a group-statistics row is about 100-150 bytes, so some 50-75 MB).
+MAX_BROADCAST_ROWS = 500_000
 
 # Wire formats of the channels: 8-byte big-endian size keys on the group
 # channel, 4-byte big-endian integers on the summary channel.

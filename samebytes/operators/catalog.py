@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from samebytes.operators.groups import GROUP_KEY, group_stats
 from samebytes.operators.policy import removal_plan
-from samebytes.operators.tables import KeyedTable
+from samebytes.operators.tables import BUCKET, KeyedTable
 
 
 def content_catalog(files: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class ContentCatalog:
 
     INDEX_COLUMNS = ["path", "label", "size", "content_hash", "modification_time"]
 
-    def __init__(self, folder: str, n_buckets: int = 64):
+    def __init__(self, folder: str, n_buckets: int | None = None):
         self.index = KeyedTable(f"{folder}/file_index", ["path"], n_buckets, ["content_hash"])
         self.catalog = KeyedTable(f"{folder}/catalog", GROUP_KEY, n_buckets, ["content_hash"])
 
@@ -56,7 +56,8 @@ class ContentCatalog:
         def recompute(current: DataFrame, incoming: DataFrame) -> DataFrame:
             return current.join(incoming.select(*GROUP_KEY), GROUP_KEY, "left_anti").unionByName(incoming)
 
-        fresh = content_catalog(self.index.read().join(touched, GROUP_KEY, "left_semi"))
+        buckets = [r[0] for r in self.index.bucketed(touched).select(BUCKET).distinct().collect()]
+        fresh = content_catalog(self.index.read(buckets).join(touched, GROUP_KEY, "left_semi"))
         self.catalog.merge(fresh, recompute)
 
     def read(self) -> DataFrame:

@@ -122,7 +122,7 @@ def _contained(cand: DataFrame, members: DataFrame) -> DataFrame:
     return hits.where(F.col("hits") == F.col("n_files")).select("set_id").distinct()
 
 
-def connected_groups(groups: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_groups(groups: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Clusters of paths linked by sharing a record, by iterative label propagation.
 
     Each record links its members to its smallest member (a star, not all
@@ -150,6 +150,8 @@ def connected_groups(groups: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = jump
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"cluster labels did not settle within {max_rounds} rounds")
     touching = groups.where(F.col("n_files") >= 1)
     sizes = (touching.select("size", F.array_min("paths").alias("node")).distinct()
              .join(labels, "node").groupBy("label").agg(F.countDistinct("size").alias("n_sizes")))

@@ -21,12 +21,51 @@ BUCKET = "key_bucket"
 
 
 class KeyedTable:
-    def __init__(self, folder: str, keys: Sequence[str], n_buckets: int = 64,
+    """A keyed Parquet table in ``folder``, bucketed by ``bucket_keys``.
+
+    The bucket count is fixed when the table is first written -- by default
+    the session's shuffle partitions, at least 16 -- and kept in a
+    ``_buckets`` file beside the data, so every later merge buckets rows the
+    same way.
+    """
+
+    def __init__(self, folder: str, keys: Sequence[str], n_buckets: int | None = None,
                  bucket_keys: Sequence[str] | None = None):
         self.folder = folder
         self.keys = list(keys)
         self.bucket_keys = list(bucket_keys or keys)
-        self.n_buckets = n_buckets
+        self._requested = n_buckets
+        self._n_buckets: int | None = None
+
+    def _fs(self, path: str):
+        spark = SparkSession.getActiveSession()
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    @property
+    def n_buckets(self) -> int:
+        if self._n_buckets is None:
+            hpath, fs = self._fs(f"{self.folder}/_buckets")
+            if fs.exists(hpath):
+                stream = fs.open(hpath)
+                try:
+                    self._n_buckets = int(stream.readUTF())
+                finally:
+                    stream.close()
+            else:
+                spark = SparkSession.getActiveSession()
+                default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                self._n_buckets = int(self._requested or max(16, default))
+        return self._n_buckets
+
+    def _record_buckets(self) -> None:
+        hpath, fs = self._fs(f"{self.folder}/_buckets")
+        stream = fs.create(hpath, True)
+        try:
+            stream.writeUTF(str(self.n_buckets))
+        finally:
+            stream.close()
 
     def bucketed(self, df: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.n_buckets)).cast("int")
@@ -38,16 +77,16 @@ class KeyedTable:
 
     def create(self, df: DataFrame) -> None:
         """Write the initial content, replacing any earlier table in the folder."""
+        n = self.n_buckets
         out = self.bucketed(df).repartition(BUCKET)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(BUCKET).parquet(self.folder))
+        self._n_buckets = n
+        self._record_buckets()
 
     def exists(self) -> bool:
         """True once the table holds at least one bucket of rows."""
-        spark = SparkSession.getActiveSession()
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        hpath, fs = self._fs(self.folder)
         if not fs.exists(hpath):
             return False
         return any(st.getPath().getName().startswith(BUCKET + "=") for st in fs.listStatus(hpath))

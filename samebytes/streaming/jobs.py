@@ -333,7 +333,7 @@ def read_announcements(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -------------------------------------------------- detection from manifests
 
-def build_store_index(store: DataFrame, folder: str, n_buckets: int = 64) -> KeyedTable:
+def build_store_index(store: DataFrame, folder: str, n_buckets: int | None = None) -> KeyedTable:
     """Digest every stored file once into a path-bucketed lookup table."""
     index = KeyedTable(folder, ["path"], n_buckets)
     index.create(store_index(store))
