@@ -9,8 +9,8 @@ from samebytes.config import GROUPS_TOPIC, SUMMARY_TOPIC
 from samebytes.functions.codecs import encode_int64_be
 from samebytes.operators import feeds as FD
 from samebytes.operators import manifest as M
-from samebytes.operators.groups import GROUP_KEY, duplicate_groups
-from samebytes.operators.policy import REMOVE, removal_plan
+from samebytes.operators.groups import duplicate_groups
+from samebytes.operators.policy import removal_plan
 from samebytes.plans.common import listed
 from samebytes.plans.publishing import publish_summary, write_table
 from samebytes.session import fresh_dir, materialize
@@ -83,9 +83,10 @@ def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_MANIFEST_SQL = _with(ACCEPTED_SQL, "SELECT partition_id, record_offset, record_key, label, path, publish_time FROM acc")
 
 
-def manifest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected manifest messages with the reason."""
-    return M.quarantine(_manifest(spark, data_dir))
+def manifest_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected manifest messages with the reason, written to a quarantine table."""
+    out_dir = out_dir or fresh_dir(spark, "manifest_quarantine")
+    return write_table(M.quarantine(_manifest(spark, data_dir)), f"{out_dir}/quarantine")
 
 
 MANIFEST_QUARANTINE_SQL = """
@@ -180,7 +181,7 @@ FROM (
   GROUP BY d.length, d.content HAVING count(*) > 1)""")
 
 
-def announced_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _announced_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(files, groups, quarantined): announced files with digests from the
     store, their duplicate groups, and the rejected messages."""
     records = _manifest(spark, data_dir)
@@ -205,7 +206,7 @@ def publish_groups(groups: DataFrame, folder: str, rejects_folder: str,
 def detect_duplicates_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Groups of byte-identical announced files, published to the group channel."""
     out_dir = out_dir or fresh_dir(spark, "detect_duplicates_batch")
-    _, groups, rejected = announced_groups(spark, data_dir)
+    _, groups, rejected = _announced_groups(spark, data_dir)
     groups = write_table(groups, f"{out_dir}/groups")
     write_table(rejected, f"{out_dir}/quarantine")
     publish_groups(groups, f"{out_dir}/group_channel", f"{out_dir}/unpublishable_groups")
@@ -224,7 +225,7 @@ def dedup_from_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Removal plan for announced files; bad messages quarantined, total published."""
     from samebytes.operators.policy import observe_progress
     out_dir = out_dir or fresh_dir(spark, "dedup_from_manifest")
-    files, _, rejected = announced_groups(spark, data_dir)
+    files, _, rejected = _announced_groups(spark, data_dir)
     write_table(rejected, f"{out_dir}/quarantine")
     plan, obs = observe_progress(removal_plan(files).drop("content_hash"))
     written = write_table(plan, f"{out_dir}/plan")
@@ -338,14 +339,15 @@ def latest_removal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_latest_announcements(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                  cutoff: str = "2026-07-21 00:00:00") -> DataFrame:
+                                  cutoff: str = "2026-07-21T00:00:00Z") -> DataFrame:
     """An announcements table keyed by path, built from the older messages and
     then upserted with the rest; each path keeps its latest announcement."""
     from samebytes.operators.tables import KeyedTable
     out_dir = out_dir or fresh_dir(spark, "manifest_latest_announcements")
     accepted = M.accepted_announcements(_manifest(spark, data_dir)).drop("topic")
-    older = accepted.where(F.col("publish_time") < F.to_timestamp(F.lit(cutoff)))
-    newer = accepted.where(~(F.col("publish_time") < F.to_timestamp(F.lit(cutoff))))
+    instant = F.lit(cutoff).cast("timestamp")
+    older = accepted.where(F.col("publish_time") < instant)
+    newer = accepted.where(~(F.col("publish_time") < instant))
     table = KeyedTable(f"{out_dir}/announcements", ["path"])
     table.create(M.latest_by_path(older))
     table.merge(M.latest_by_path(newer), _newer_announcement)

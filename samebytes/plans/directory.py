@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from samebytes.config import DEFAULT_SUFFIXES
 from samebytes.functions.paths import label_below

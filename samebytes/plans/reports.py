@@ -15,8 +15,8 @@ from samebytes.plans.common import hashed, listed
 from samebytes.plans.dataset import GROUPS_SQL, LISTED_FILES_SQL
 from samebytes.session import fresh_dir, materialize
 
-# Files written before this instant form the base of the incremental jobs.
-INCREMENT_CUTOFF = "2026-04-01 00:00:00"
+# Files written before this instant (UTC) form the base of the incremental jobs.
+INCREMENT_CUTOFF = "2026-04-01T00:00:00Z"
 
 
 def _with(sql: str, body: str) -> str:
@@ -196,7 +196,7 @@ FROM listed WHERE content IS NOT NULL GROUP BY size, content""")
 
 
 def _is_new(cutoff: str = INCREMENT_CUTOFF):
-    return ~(F.col("modification_time") < F.to_timestamp(F.lit(cutoff)))
+    return ~(F.col("modification_time") < F.lit(cutoff).cast("timestamp"))
 
 
 def catalog_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

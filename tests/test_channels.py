@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import struct
 
-from pyspark.sql import functions as F
 
 from samebytes.functions.codecs import decode_int32_be, decode_int64_be, encode_int32_be, encode_int64_be
 from samebytes.operators import feeds as FD
