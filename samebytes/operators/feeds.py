@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from samebytes.functions.codecs import decode_int32_be, decode_int64_be, split_members
 from samebytes.functions.paths import folder_label
 from samebytes.operators.policy import KEEP, REMOVE, path_labels
+from samebytes.config import HOT_GROUP_ROWS
+from samebytes.operators.skew import hot_keys, lookup_with_hot_keys
 from samebytes.session import materialize
 from samebytes.sources.tables import distinct_messages
 
@@ -122,31 +124,38 @@ def _contained(cand: DataFrame, members: DataFrame) -> DataFrame:
     return hits.where(F.col("hits") == F.col("n_files")).select("set_id").distinct()
 
 
-def connected_groups(groups: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_groups(groups: DataFrame, max_rounds: int = 200,
+                     hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Clusters of paths linked by sharing a record, by iterative label propagation.
 
     Each record links its members to its smallest member (a star, not all
     pairs). Every round gives each path the smallest label among itself and
     its neighbours, then jumps each label to its own label; the label table
     is checkpointed every round. Stops when no label changes.
+
+    Two joins meet hot keys: the hub of a large record has one edge per
+    member, and a large cluster ends up sharing one label. Both go through
+    ``lookup_with_hot_keys``, so no task receives a whole hub or cluster.
     """
     recs = groups.where(F.col("n_files") >= 2).select("size", "paths")
     hub = F.array_min("paths")
     star = recs.select(hub.alias("a"), F.explode("paths").alias("b")).where(F.col("a") != F.col("b"))
     edges = materialize(star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
                         .distinct())
+    hubs, n_hubs = hot_keys(edges, "b", hot_rows)
     labels = materialize(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
                          .withColumnRenamed("a", "node"))
     for _ in range(max_rounds):
-        spread = (edges.join(labels.withColumnRenamed("node", "b"), "b")
+        spread = (lookup_with_hot_keys(edges, "b", labels.withColumnRenamed("node", "b"), hubs, n_hubs)
                   .groupBy("a").agg(F.min("label").alias("nbr")).withColumnRenamed("a", "node"))
-        step = (labels.join(spread, "node", "left")
-                .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        jump = (step.alias("x").join(step.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-                .select(F.col("x.node").alias("node"),
-                        F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")))
-        jump = materialize(jump)
-        changed = jump.join(labels, "node").where(jump["label"] != labels["label"]).limit(1).count()
+        step = materialize(labels.join(spread, "node", "left")
+                           .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
+        big, n_big = hot_keys(step, "label", hot_rows)
+        targets = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+        jump = materialize(lookup_with_hot_keys(step, "label", targets, big, n_big)
+                           .select("node", F.least("label", "label2").alias("label")))
+        changed = (jump.join(labels.withColumnRenamed("label", "previous"), "node")
+                   .where(F.col("label") != F.col("previous")).limit(1).count())
         labels = jump
         if changed == 0:
             break

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.config import HOT_GROUP_ROWS, MAX_BROADCAST_ROWS
+from samebytes.session import materialize
 
 
 def join_group_stats(members: DataFrame, stats: DataFrame, keys: Sequence[str],
@@ -43,3 +44,36 @@ def join_group_stats(members: DataFrame, stats: DataFrame, keys: Sequence[str],
     hot_part = members.join(F.broadcast(hot), keys)
     cold_members = members.join(F.broadcast(hot_keys), keys, "left_anti")
     return hot_part.unionByName(cold_members.join(cold_stats, keys))
+
+
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS,
+             max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """Key values held by at least ``hot_rows`` rows (found by a partial-aggregate
+    count), checkpointed, with their number; the threshold is raised until
+    they fit a broadcast."""
+    counts = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                         .where(F.col("_n") >= max(int(hot_rows), 1)))
+    threshold = max(int(hot_rows), 1)
+    n = counts.count()
+    while n > max_broadcast_rows:
+        threshold *= 4
+        counts = materialize(counts.where(F.col("_n") >= threshold))
+        n = counts.count()
+    return counts.select(key), n
+
+
+def lookup_with_hot_keys(rows: DataFrame, key: str, table: DataFrame,
+                         hot: DataFrame, n_hot: int) -> DataFrame:
+    """Inner join of ``rows`` to ``table`` (one row per key) on ``key``.
+
+    Rows with a hot key take their table row from a broadcast of the table
+    rows of the hot keys (at most ``n_hot``, already checked); the other rows
+    use a shuffle join, in which no key holds more than the hot threshold.
+    """
+    if n_hot == 0:
+        return rows.join(table, key)
+    hot_b = F.broadcast(hot)
+    hot_table = table.join(hot_b, key)
+    hot_part = rows.join(hot_b, key).join(F.broadcast(hot_table), key)
+    cold_part = rows.join(hot_b, key, "left_anti").join(table, key)
+    return hot_part.unionByName(cold_part)

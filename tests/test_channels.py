@@ -125,3 +125,14 @@ def test_summaries_and_latest_run(spark):
     assert s.count() == 4
     latest = FD.latest_summary(s).first()
     assert (latest["n_remove"], latest["n_messages"]) == (9, 2)
+
+
+def test_connected_groups_with_hot_hubs(spark):
+    # A large record makes its smallest member a hub; a tiny hot threshold
+    # sends both joins through the broadcast path.
+    big = b"|".join(f"p{i:03d}".encode() for i in range(60))
+    vals = [(4, big), (4, b"p059|q1"), (8, b"r|s")]
+    df = FD.accepted_groups(_group_records(spark, vals))
+    plain = sorted(tuple(r["paths"]) for r in FD.connected_groups(df).collect())
+    split = sorted(tuple(r["paths"]) for r in FD.connected_groups(df, hot_rows=5).collect())
+    assert plain == split == _components([v.decode().split("|") for _, v in vals])
