@@ -93,7 +93,8 @@ def final_sets(sets: DataFrame) -> DataFrame:
     top = (members.groupBy("size", "path")
            .agg(F.max_by(F.struct("n_files", "set_id"), F.struct("n_files", "set_id")).alias("t"))
            .select("size", "path", F.col("t.n_files").alias("top_n"), F.col("t.set_id").alias("top_id")))
-    per_set = (members.join(top, ["size", "path"])
+    busy, n_busy = hot_keys(members, ["size", "path"])
+    per_set = (lookup_with_hot_keys(members, ["size", "path"], top, busy, n_busy)
                .groupBy("set_id", "n_files")
                .agg(F.min("top_n").alias("min_top"),
                     F.collect_set(F.when(F.col("top_n") > F.col("n_files"), F.col("top_id"))).alias("cands")))

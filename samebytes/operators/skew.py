@@ -46,12 +46,13 @@ def join_group_stats(members: DataFrame, stats: DataFrame, keys: Sequence[str],
     return hot_part.unionByName(cold_members.join(cold_stats, keys))
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS,
+def hot_keys(rows: DataFrame, key: str | Sequence[str], hot_rows: int = HOT_GROUP_ROWS,
              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Key values held by at least ``hot_rows`` rows (found by a partial-aggregate
     count), checkpointed, with their number; the threshold is raised until
     they fit a broadcast."""
-    counts = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                          .where(F.col("_n") >= max(int(hot_rows), 1)))
     threshold = max(int(hot_rows), 1)
     n = counts.count()
@@ -59,10 +60,10 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_GROUP_ROWS,
         threshold *= 4
         counts = materialize(counts.where(F.col("_n") >= threshold))
         n = counts.count()
-    return counts.select(key), n
+    return counts.select(*keys), n
 
 
-def lookup_with_hot_keys(rows: DataFrame, key: str, table: DataFrame,
+def lookup_with_hot_keys(rows: DataFrame, key: str | Sequence[str], table: DataFrame,
                          hot: DataFrame, n_hot: int) -> DataFrame:
     """Inner join of ``rows`` to ``table`` (one row per key) on ``key``.
 
@@ -70,6 +71,7 @@ def lookup_with_hot_keys(rows: DataFrame, key: str, table: DataFrame,
     rows of the hot keys (at most ``n_hot``, already checked); the other rows
     use a shuffle join, in which no key holds more than the hot threshold.
     """
+    key = [key] if isinstance(key, str) else list(key)
     if n_hot == 0:
         return rows.join(table, key)
     hot_b = F.broadcast(hot)
