@@ -67,8 +67,11 @@ class ContentCatalog:
 def touched_groups(hashed: DataFrame, new_files: DataFrame) -> DataFrame:
     """Rows of ``hashed`` whose content some new file also has: the only groups
     whose plan can change when the new files join."""
+    from samebytes.operators.skew import join_group_stats
+    sizes = hashed.where(F.col("readable")).groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("n_files"))
     keys = new_files.where(F.col("readable")).select(*GROUP_KEY).distinct()
-    return hashed.join(keys, GROUP_KEY, "left_semi")
+    counted = sizes.join(keys, GROUP_KEY, "left_semi")
+    return join_group_stats(hashed, counted, GROUP_KEY, how="left_semi")
 
 
 def plan_changes(hashed: DataFrame, is_new) -> DataFrame:

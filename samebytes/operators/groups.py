@@ -50,8 +50,14 @@ def shared_sizes(files: DataFrame) -> DataFrame:
 
 
 def candidate_files(files: DataFrame) -> DataFrame:
-    """size, path of files whose size another file shares (a semi-join, no arrays)."""
-    return files.join(shared_sizes(files).select("size"), "size", "left_semi").select("size", "path")
+    """size, path of files whose size another file shares (a semi-join, no arrays).
+
+    Popular sizes (resized thumbnails) are hot keys; they are matched by a
+    broadcast semi-join and only the other sizes are shuffled.
+    """
+    from samebytes.operators.skew import join_group_stats
+    shared = materialize(shared_sizes(files))
+    return join_group_stats(files, shared, ["size"], how="left_semi").select("size", "path")
 
 
 def duplicate_groups(hashed: DataFrame) -> DataFrame:

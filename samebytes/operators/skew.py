@@ -22,8 +22,9 @@ from samebytes.session import materialize
 
 def join_group_stats(members: DataFrame, stats: DataFrame, keys: Sequence[str],
                      count_col: str = "n_files", hot_rows: int = HOT_GROUP_ROWS,
-                     max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Inner join of ``members`` to ``stats`` on ``keys``, hot groups by broadcast.
+                     max_broadcast_rows: int = MAX_BROADCAST_ROWS, how: str = "inner") -> DataFrame:
+    """Join (``inner`` or ``left_semi``) of ``members`` to ``stats`` on ``keys``,
+    hot groups by broadcast.
 
     ``stats`` holds one row per key with the member count in ``count_col``.
     If more hot groups exist than may be broadcast, the threshold is raised
@@ -39,11 +40,11 @@ def join_group_stats(members: DataFrame, stats: DataFrame, keys: Sequence[str],
         n_hot = hot.count()
     cold_stats = stats.where(F.col(count_col) < threshold)
     if n_hot == 0:
-        return members.join(cold_stats, keys)
+        return members.join(cold_stats, keys, how)
     hot_keys = hot.select(*keys)
-    hot_part = members.join(F.broadcast(hot), keys)
+    hot_part = members.join(F.broadcast(hot), keys, how)
     cold_members = members.join(F.broadcast(hot_keys), keys, "left_anti")
-    return hot_part.unionByName(cold_members.join(cold_stats, keys))
+    return hot_part.unionByName(cold_members.join(cold_stats, keys, how))
 
 
 def hot_keys(rows: DataFrame, key: str | Sequence[str], hot_rows: int = HOT_GROUP_ROWS,

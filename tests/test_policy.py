@@ -84,3 +84,14 @@ def test_verified_groups_compare_bytes(spark):
     files = listed_files(tree(spark, "cat/a=X cat/b=X cat/c=Y"))
     rows = G.verified_duplicate_groups(files).collect()
     assert [r["paths"] for r in rows] == [["/data/trainset/cat/a.jpg", "/data/trainset/cat/b.jpg"]]
+
+
+def test_hot_split_semi_join(spark):
+    files = tree(spark, " ".join(f"c{i % 4}/f{i}=S{i % 3}" for i in range(30)) + " dog/u=UNIQUE1")
+    listed = listed_files(files).select("path", "size")
+    shared = G.shared_sizes(listed)
+    from samebytes.operators.skew import join_group_stats
+    plain = listed.join(shared.select("size"), "size", "left_semi")
+    split = join_group_stats(listed, shared, ["size"], hot_rows=5, how="left_semi")
+    assert sorted(plain.select("path").collect()) == sorted(split.select("path").collect())
+    assert split.count() == 30
