@@ -13,6 +13,8 @@ plan is built from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,13 @@ from samebytes.session import materialize
 GROUP_KEY = ["size", "content_hash"]
 
 
-def fingerprint(files: DataFrame) -> DataFrame:
-    """path, label, size, readable, content_hash -- the bytes are dropped here."""
+def fingerprint(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """path, label, size, readable, content_hash (plus ``keep`` columns) -- the
+    bytes are dropped here."""
     return files.select(
         "path", "label", "size",
         F.col("content").isNotNull().alias("readable"),
-        content_digest("content").alias("content_hash"))
+        content_digest("content").alias("content_hash"), *keep)
 
 
 def size_buckets(files: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ def _with(sql: str, body: str) -> str:
 
 def _hashed_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
     from samebytes.operators.groups import fingerprint
-    files = listed(spark, data_dir)
-    return materialize(fingerprint(files).join(files.select("path", "modification_time"), "path"))
+    return materialize(fingerprint(listed(spark, data_dir), keep=["modification_time"]))
 
 
 def _plan(h: DataFrame) -> DataFrame:
@@ -254,24 +253,28 @@ REMOVAL_PLAN_UPSERT_SQL = _with(GROUPS_SQL, "SELECT size, path, label, verdict,
 
 
 def dedup_to_fixpoint(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
-    """Rounds of the policy on the survivors until a round removes nothing."""
+    """Rounds of the policy on the survivors until a round removes nothing.
+
+    Each round's counts come from the group statistics alone; the plan is
+    only built (to find the survivors) when the round removes something.
+    """
+    from samebytes.operators.policy import marked_count
     files = hashed(spark, data_dir)
     rows = []
     for round_no in range(1, max_rounds + 1):
         stats = materialize(group_stats(files))
-        plan = removal_plan(files, stats)
-        removed = plan.where(F.col("action") == REMOVE).select("path")
-        counts = files.agg(F.count(F.lit(1))).first()[0]
-        n_groups = stats.count()
-        n_remove = removed.count()
-        rows.append((round_no, counts, n_groups, n_remove))
-        if n_remove == 0:
+        totals = stats.agg(F.count(F.lit(1)).alias("g"),
+                           F.coalesce(F.sum(marked_count(F.col("n_files"), F.col("n_labels"))), F.lit(0))
+                           .alias("r")).first()
+        n_in = files.count()
+        rows.append((round_no, n_in, totals["g"], int(totals["r"])))
+        if totals["r"] == 0:
             break
+        removed = removal_plan(files, stats).where(F.col("action") == REMOVE).select("path")
         files = materialize(files.join(removed, "path", "left_anti"))
     return spark.createDataFrame(rows, "round int, n_files_in bigint, n_groups bigint, n_remove bigint")
 
 
-
 DEDUP_TO_FIXPOINT_SQL = _with(GROUPS_SQL, """,
 r1 AS (
   SELECT 1 AS round, (SELECT count(*) FROM listed) AS n_files_in, (SELECT count(*) FROM grp) AS n_groups,
