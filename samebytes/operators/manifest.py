@@ -18,22 +18,27 @@ from samebytes.sources.tables import distinct_messages
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    return parse_announcements(distinct_messages(records))
+    """Messages parsed before the shuffle that removes redeliveries, so only
+    the parsed fields -- and the raw text of rejected messages alone -- cross
+    it. Redeliveries are verbatim copies, so parsing each copy is safe."""
+    parsed = parse_announcements(records).select(
+        "topic", "partition_id", "record_offset", "publish_time", "reason", "label", "path",
+        F.col("record_key").cast("string").alias("record_key"),
+        F.when(F.col("reason").isNotNull(), utf8_text("record_value")).alias("raw_value"))
+    return distinct_messages(parsed)
 
 
 def accepted_announcements(records: DataFrame) -> DataFrame:
     """partition_id, record_offset, record_key, label, path, publish_time, topic."""
     return (_parsed(records).where(F.col("reason").isNull())
-            .select("partition_id", "record_offset",
-                    F.col("record_key").cast("string").alias("record_key"),
+            .select("partition_id", "record_offset", "record_key",
                     "label", "path", "publish_time", "topic"))
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """partition_id, record_offset, reason, raw_value of each rejected message."""
     return (_parsed(records).where(F.col("reason").isNotNull())
-            .select("partition_id", "record_offset", "reason",
-                    utf8_text("record_value").alias("raw_value")))
+            .select("partition_id", "record_offset", "reason", "raw_value"))
 
 
 def split_announcements(records: DataFrame) -> tuple[DataFrame, DataFrame]:
