@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,7 +202,8 @@ def publish_groups(groups: DataFrame, folder: str, rejects_folder: str,
     publish(clean.select(encode_int64_be("size").alias("record_key"),
                          F.encode(F.array_join("paths", "|"), "UTF-8").alias("record_value")),
             folder, GROUPS_TOPIC, batch_id)
-    groups.where(has_pipe).write.mode("append").parquet(rejects_folder)
+    batch = batch_id if batch_id is not None else uuid.uuid4().hex
+    groups.where(has_pipe).write.mode("overwrite").parquet(f"{rejects_folder}/batch={batch}")
 
 
 def detect_duplicates_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it, compared with DuckDB."""
+"""Every job that has answer SQL beside it, compared with DuckDB."""
 
 from __future__ import annotations
 
