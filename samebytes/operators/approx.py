@@ -2,7 +2,8 @@
 
 None of these computes a cryptographic digest or gathers paths: they use
 HyperLogLog++ over the raw bytes, 64-bit fingerprints with map-side partial
-aggregation, and the Greenwald-Khanna quantile sketch.
+aggregation, the Greenwald-Khanna quantile sketch and a frequent-items
+sketch.
 """
 
 from __future__ import annotations
@@ -54,13 +55,18 @@ def size_quantiles(files: DataFrame, qs: Sequence[float] = QUANTILES,
         F.col("size_est").cast("bigint").alias("size_est"))
 
 
-def top_sizes(files: DataFrame, share: float = 0.015) -> DataFrame:
+def top_sizes(files: DataFrame, support: float = 0.01, share: float = 0.015) -> DataFrame:
     """Sizes holding more than ``share`` of the files, with their counts.
 
-    The size domain is small and counting it is a map-side partial aggregate
-    on one 8-byte column, so the counts are exact; only sizes above the
-    share threshold are reported.
+    A frequent-items sketch (``DataFrame.stat.freqItems``, one pass, at most
+    about 1/support counters per task) returns every size above ``support``
+    plus possibly a few false positives; only those candidates are counted
+    exactly, so no count per size is ever formed.
     """
-    counts = files.groupBy("size").agg(F.count(F.lit(1)).alias("n_files_est"))
-    n_total = counts.agg(F.coalesce(F.sum("n_files_est"), F.lit(0))).first()[0]
+    candidates = files.stat.freqItems(["size"], support).first()[0] or []
+    if not candidates:
+        return files.sparkSession.createDataFrame([], "size bigint, n_files_est bigint")
+    n_total = files.count()
+    counts = (files.where(F.col("size").isin([int(c) for c in candidates]))
+              .groupBy("size").agg(F.count(F.lit(1)).alias("n_files_est")))
     return counts.where(F.col("n_files_est") > F.lit(share * n_total))
