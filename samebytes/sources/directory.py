@@ -22,10 +22,10 @@ def check_root(spark: SparkSession, root: str) -> None:
         raise FileNotFoundError(f"dataset root is not a folder: {root}")
 
 
-def scan_directory(spark: SparkSession, root: str, with_content: bool = True) -> DataFrame:
-    """The files below ``root`` in the store schema, paths without the ``file:`` scheme."""
-    check_root(spark, root)
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _as_store(raw: DataFrame, with_content: bool) -> DataFrame:
     path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
     cols = [path.alias("path"), F.col("modificationTime").alias("modification_time"),
             F.col("length")]
@@ -33,6 +33,23 @@ def scan_directory(spark: SparkSession, root: str, with_content: bool = True) ->
     return raw.select(*cols)
 
 
+def scan_directory(spark: SparkSession, root: str, with_content: bool = True) -> DataFrame:
+    """The files below ``root`` in the store schema, paths without the ``file:`` scheme."""
+    check_root(spark, root)
+    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root))
+    return _as_store(raw, with_content)
+
+
+def watch_directory(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files landing below ``root`` as a stream of store rows (content included)."""
+    check_root(spark, root)
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _as_store(reader.load(root), True)
+
+
 HASHED_SCHEMA = "path string, size bigint, readable boolean, content_hash string"
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from samebytes.config import DEFAULT_ROOT, DEFAULT_SUFFIXES, SUMMARY_TOPIC
 from samebytes.functions.announcements import parse_announcements
 from samebytes.functions.codecs import content_digest, utf8_text
-from samebytes.functions.paths import folder_label
+from samebytes.functions.paths import folder_label, label_below
 from samebytes.operators import feeds as FD
 from samebytes.operators.listing import listed_files
 from samebytes.operators.manifest import store_index
@@ -122,8 +122,10 @@ def detection_stage(files: DataFrame, out_dir: str, root: str = DEFAULT_ROOT,
                           _group_sink(out_dir, also), trigger=trigger)
 
 
-def stream_duplicate_groups(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
-    return [detection_stage(files, out_dir, trigger=trigger)]
+def stream_duplicate_groups(files: DataFrame, out_dir: str, trigger: dict | None = None,
+                            root: str = DEFAULT_ROOT,
+                            suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> list[Stage]:
+    return [detection_stage(files, out_dir, root, suffixes, trigger=trigger)]
 
 
 def read_groups(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -158,23 +160,28 @@ def read_size_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ removal plan
 
-def _plan_rows(revisions: DataFrame) -> DataFrame:
+def _plan_rows(revisions: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     n_labels = F.size(path_labels(F.col("paths")))
     exploded = revisions.select("size", "paths", n_labels.alias("n_labels"),
                                 F.array_min("paths").alias("keeper"), F.explode("paths").alias("path"))
     action = F.when((F.col("n_labels") == 1) & (F.col("path") == F.col("keeper")), F.lit(KEEP)) \
         .otherwise(F.lit(REMOVE))
-    return exploded.select("size", "path", folder_label("path").alias("label"),
+    return exploded.select("size", "path", label_below("path", root).alias("label"),
                            verdict_of(F.col("n_labels")).alias("verdict"), action.alias("action"))
 
 
-def stream_removal_plan(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
-    """The plan table, upserted by path for every group that changes."""
+def stream_removal_plan(files: DataFrame, out_dir: str, trigger: dict | None = None,
+                        root: str = DEFAULT_ROOT,
+                        suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> list[Stage]:
+    """The plan table, upserted by path for every group that changes.
+
+    ``files`` may be store rows arriving as Parquet or files landing in a
+    watched dataset folder (``sources.directory.watch_directory``)."""
     plan = KeyedTable(f"{out_dir}/plan", ["path"])
 
     def also(rows: DataFrame, batch_id: int) -> None:
-        plan.merge(_plan_rows(rows), replace_by_key(["path"]), cut_incoming=False)
-    return [detection_stage(files, out_dir, trigger=trigger, also=also)]
+        plan.merge(_plan_rows(rows, root), replace_by_key(["path"]), cut_incoming=False)
+    return [detection_stage(files, out_dir, root, suffixes, trigger=trigger, also=also)]
 
 
 def read_plan(spark: SparkSession, out_dir: str) -> DataFrame:
