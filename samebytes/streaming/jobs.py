@@ -18,6 +18,7 @@ same tables.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -255,8 +256,12 @@ def publish_summary_after(spark: SparkSession, queries: Sequence[StreamingQuery]
     """Publish exactly one summary for this run: after ``delay_s`` seconds, or
     as soon as the queries have drained their input, with the latest total.
     The queries keep running afterwards."""
+    deadline = None if delay_s is None else time.monotonic() + delay_s
     for q in queries:
-        q.awaitTermination(delay_s) if delay_s is not None else q.awaitTermination()
+        if deadline is None:
+            q.awaitTermination()
+        else:
+            q.awaitTermination(max(0.0, deadline - time.monotonic()))
     n = read_total(spark, out_dir).first()["n_remove"]
     publish_summary(spark, n, f"{out_dir}/summary_channel", SUMMARY_TOPIC, batch_id=run_id)
 

@@ -49,3 +49,23 @@ def test_announce_uses_fresh_uuid_keys(spark, tiny_dir):
     assert sorted((r["main_class"], r["file_name"]) for r in rows) == want
     again = dataset.scan_and_announce_files(spark, tiny_dir).collect()
     assert not set(keys) & {r["record_key"] for r in again}
+
+
+def test_manifest_round_trip(spark):
+    import tempfile
+
+    from samebytes.operators.manifest import accepted_announcements
+    from samebytes.plans.publishing import publish_manifest
+    from samebytes.sources.channels import read_channel
+
+    rows = [("cat", "/data/trainset/cat/a.jpg"), ("k=v", "/data/trainset/k=v/x|y.jpg"),
+            ("traffic light", "/data/trainset/traffic light/scan%20 1.png"),
+            ("café_table", "/data/trainset/café_table/ñandú_фото.jpg"), (None, "/x.jpg"),
+            ("q", '/data/trainset/q/"quoted"\\name.jpg')]
+    files = spark.createDataFrame(rows, "label string, path string")
+    folder = tempfile.mkdtemp(prefix="manifest-") + "/channel"
+    publish_manifest(files, folder)
+    back = accepted_announcements(read_channel(spark, folder)).select("label", "path").collect()
+    assert sorted(back, key=repr) == sorted([tuple(r) for r in rows], key=repr)
+    keys = [r["record_key"] for r in read_channel(spark, folder).collect()]
+    assert len(set(keys)) == len(rows)

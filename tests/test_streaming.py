@@ -54,3 +54,30 @@ def test_empty_stream_total_is_zero(spark):
     J.run_stages(J.stream_removal_total(store_stream(spark, src), f"{base}/out"))
     assert J.read_total(spark, f"{base}/out").first()["n_remove"] == 0
     assert J.read_groups(spark, f"{base}/out").where(F.col("n_files") > 0).count() == 0
+
+
+def test_summary_once_after_delay_while_counting_goes_on(spark):
+    import struct
+
+    from samebytes.sources.channels import read_channel
+    from samebytes.streaming.sources import records_stream
+    from tests.helpers import records
+
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    src, out = f"{base}/src", f"{base}/out"
+    key = struct.pack(">q", 1)
+    records(spark, [(key, b"/d/cat/a|/d/cat/b", 0, 0)]).write.parquet(f"{src}/part=0")
+    trigger = {"processingTime": "1 second"}
+    queries = J.run_stages(J.remove_duplicates_stream(records_stream(spark, src), out, trigger), trigger)
+    try:
+        queries[0].processAllAvailable()
+        J.publish_summary_after(spark, queries, out, delay_s=0.5, run_id="run-1")
+        records(spark, [(key, b"/d/cat/c|/d/dog/d", 0, 1)]).write.parquet(f"{src}/part=1")
+        queries[0].processAllAvailable()
+        assert J.read_total(spark, out).first()["n_remove"] == 3
+    finally:
+        for q in queries:
+            q.stop()
+    summary = read_channel(spark, f"{out}/summary_channel").collect()
+    assert [bytes(r["record_value"]) for r in summary] == [struct.pack(">i", 1)]
+    assert [bytes(r["record_key"]) for r in summary] == [struct.pack(">i", 0)]
