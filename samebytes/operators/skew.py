@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.config import HOT_GROUP_ROWS, MAX_BROADCAST_ROWS
-from samebytes.session import materialize
 
 
 def join_group_stats(members: DataFrame, stats: DataFrame, keys: Sequence[str],
@@ -50,16 +49,17 @@ def join_group_stats(members: DataFrame, stats: DataFrame, keys: Sequence[str],
 def hot_keys(rows: DataFrame, key: str | Sequence[str], hot_rows: int = HOT_GROUP_ROWS,
              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Key values held by at least ``hot_rows`` rows (found by a partial-aggregate
-    count), checkpointed, with their number; the threshold is raised until
-    they fit a broadcast."""
+    count), with their number; the threshold is raised until they fit a
+    broadcast. ``rows`` should be materialized: the count runs once here and
+    once more inside the join that uses the keys."""
     keys = [key] if isinstance(key, str) else list(key)
-    counts = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                         .where(F.col("_n") >= max(int(hot_rows), 1)))
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     threshold = max(int(hot_rows), 1)
+    counts = counted.where(F.col("_n") >= threshold)
     n = counts.count()
     while n > max_broadcast_rows:
         threshold *= 4
-        counts = materialize(counts.where(F.col("_n") >= threshold))
+        counts = counted.where(F.col("_n") >= threshold)
         n = counts.count()
     return counts.select(*keys), n
 
