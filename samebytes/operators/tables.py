@@ -24,9 +24,9 @@ class KeyedTable:
     """A keyed Parquet table in ``folder``, bucketed by ``bucket_keys``.
 
     The bucket count is fixed when the table is first written -- by default
-    the session's shuffle partitions, at least 16 -- and kept in a
-    ``_buckets`` file beside the data, so every later merge buckets rows the
-    same way.
+    the session's shuffle partitions, capped at twice the cluster's cores and
+    at least 16 -- and kept in a ``_buckets`` file beside the data, so every
+    later merge buckets rows the same way.
     """
 
     def __init__(self, folder: str, keys: Sequence[str], n_buckets: int | None = None,
@@ -55,8 +55,9 @@ class KeyedTable:
                     stream.close()
             else:
                 spark = SparkSession.getActiveSession()
-                default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-                self._n_buckets = int(self._requested or max(16, default))
+                shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                cores = spark.sparkContext.defaultParallelism
+                self._n_buckets = int(self._requested or max(16, min(shuffle, 2 * cores)))
         return self._n_buckets
 
     def _record_buckets(self) -> None:
