@@ -53,3 +53,12 @@ def test_size_only_jobs_do_not_read_content(spark, data):
 def test_verified_groups_keep_bytes_to_candidates(spark, data):
     text = _formatted(dataset.verified_duplicate_groups(spark, data))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+@pytest.mark.parametrize("job", [dataset.duplicate_groups, dataset.removal_total, reports.group_size_distribution])
+def test_partial_aggregation_before_the_shuffle(spark, data, job):
+    text = _formatted(job(spark, data))
+    tree = text.split("\n\n")[0].splitlines()
+    first_exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
+    assert any("Aggregate" in line for line in tree[first_exchange + 1:]), "\n".join(tree)
+    assert re.search(r"partial_(count|collect_list|sum)", text)
