@@ -16,7 +16,7 @@ from samebytes.operators.policy import removal_plan
 from samebytes.plans.common import listed
 from samebytes.plans.publishing import publish_summary, write_table
 from samebytes.session import fresh_dir, materialize
-from samebytes.sources.channels import publish
+from samebytes.sources.channels import KafkaTopic, publish_to
 from samebytes.sources.tables import GROUPS, MANIFEST, SUMMARIES, read_records, read_store
 
 # Accepted manifest messages in DuckDB: one per message id, UTF-8 JSON object
@@ -192,16 +192,17 @@ def _announced_groups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return files, duplicate_groups(files), rejected
 
 
-def publish_groups(groups: DataFrame, folder: str, rejects_folder: str,
+def publish_groups(groups: DataFrame, target: str | KafkaTopic, rejects_folder: str,
                    batch_id: int | str | None = None) -> None:
-    """Write groups to the group channel: 8-byte big-endian size key, sorted
-    paths joined by '|'. Groups with a member containing '|' cannot be encoded
-    on this channel; they are written to ``rejects_folder`` instead."""
+    """Write groups to the group channel (folder or Kafka topic): 8-byte
+    big-endian size key, sorted paths joined by '|'. Groups with a member
+    containing '|' cannot be encoded on this channel; they are written to
+    ``rejects_folder`` instead."""
     has_pipe = F.exists("paths", lambda p: p.contains("|"))
     clean = groups.where(~has_pipe)
-    publish(clean.select(encode_int64_be("size").alias("record_key"),
-                         F.encode(F.array_join("paths", "|"), "UTF-8").alias("record_value")),
-            folder, GROUPS_TOPIC, batch_id)
+    publish_to(clean.select(encode_int64_be("size").alias("record_key"),
+                            F.encode(F.array_join("paths", "|"), "UTF-8").alias("record_value")),
+               target, GROUPS_TOPIC, batch_id)
     batch = batch_id if batch_id is not None else uuid.uuid4().hex
     groups.where(has_pipe).write.mode("overwrite").parquet(f"{rejects_folder}/batch={batch}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samebytes.config import INT32_MAX, MANIFEST_TOPIC, SUMMARY_KEY
 from samebytes.functions.codecs import encode_int32_be
-from samebytes.sources.channels import publish
+from samebytes.sources.channels import KafkaTopic, publish_to
 
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:
@@ -25,10 +25,10 @@ def summary_message(spark: SparkSession, n_remove: int) -> DataFrame:
                                  encode_int32_be(F.lit(n_remove)).alias("record_value"))
 
 
-def publish_summary(spark: SparkSession, n_remove: int, folder: str, topic: str,
+def publish_summary(spark: SparkSession, n_remove: int, target: str | KafkaTopic, topic: str,
                     batch_id: int | str | None = None) -> str:
-    """Publish one removal summary message to a channel folder."""
-    return publish(summary_message(spark, n_remove).coalesce(1), folder, topic, batch_id)
+    """Publish one removal summary message to a channel folder or Kafka topic."""
+    return publish_to(summary_message(spark, n_remove).coalesce(1), target, topic, batch_id)
 
 
 def manifest_messages(files: DataFrame, key: str | None = None) -> DataFrame:
@@ -41,6 +41,6 @@ def manifest_messages(files: DataFrame, key: str | None = None) -> DataFrame:
                         F.encode(value, "UTF-8").alias("record_value"))
 
 
-def publish_manifest(files: DataFrame, folder: str, topic: str = MANIFEST_TOPIC) -> str:
-    """Announce (label, path) rows on a manifest channel folder."""
-    return publish(manifest_messages(files), folder, topic)
+def publish_manifest(files: DataFrame, target: str | KafkaTopic, topic: str = MANIFEST_TOPIC) -> str:
+    """Announce (label, path) rows on a manifest channel folder or Kafka topic."""
+    return publish_to(manifest_messages(files), target, topic)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,26 @@ def publish(messages: DataFrame, folder: str, topic: str, batch_id: int | str |
     return target
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A Kafka topic as a publish target (needs the Spark Kafka connector)."""
+    servers: str
+    topic: str
+
+
+def publish_to(messages: DataFrame, target: str | KafkaTopic, topic: str,
+               batch_id: int | str | None = None) -> str:
+    """Publish to a channel folder, or to Kafka when ``target`` is a KafkaTopic.
+
+    Kafka delivery is at-least-once; every consumer here tolerates
+    redelivered messages.
+    """
+    if isinstance(target, KafkaTopic):
+        write_kafka(messages, target.servers, target.topic)
+        return target.topic
+    return publish(messages, target, topic, batch_id)
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = False) -> DataFrame:
     """Read a Kafka topic into the record columns (needs the Kafka connector)."""
     reader = spark.readStream if stream else spark.read

@@ -388,13 +388,17 @@ def _announced_group_stage(spark: SparkSession, out_dir: str, trigger: dict | No
 
 
 def detect_duplicates_stream(records: DataFrame, index: KeyedTable, out_dir: str,
-                             trigger: dict | None = None) -> list[Stage]:
-    """Groups of announced files, published to the group channel on every change."""
+                             trigger: dict | None = None, group_channel=None) -> list[Stage]:
+    """Groups of announced files, published to the group channel on every change.
+
+    ``group_channel`` is a folder or a ``KafkaTopic``; by default the folder
+    ``<out_dir>/group_channel``."""
     from samebytes.plans.channels import publish_groups
     spark = records.sparkSession
+    channel = group_channel or f"{out_dir}/group_channel"
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        publish_groups(rows, f"{out_dir}/group_channel", f"{out_dir}/unpublishable", batch_id)
+        publish_groups(rows, channel, f"{out_dir}/unpublishable", batch_id)
     _ensure_folder(spark, f"{out_dir}/group_channel")
     _ensure_folder(spark, f"{out_dir}/unpublishable")
     return [_quarantine_stage(records, out_dir, trigger),
