@@ -98,22 +98,25 @@ def verified_duplicate_groups(files: DataFrame,
     """Groups confirmed on the full bytes: the content itself is a grouping key.
 
     The hash groups are found first from digests alone, without moving any
-    bytes. When their keys fit a broadcast (checked by count), the content
-    scan is filtered to members of those groups map-side, so only duplicate
-    candidates carry bytes into the shuffle; beyond that bound every readable
-    file goes to the final aggregate. That aggregate groups on
-    ``(size, content_hash, content)``, which compares the bytes, and merges
-    equal contents inside each task first, so a hot content crosses the
-    shuffle once per task, not once per file.
+    bytes. The content scan is then filtered map-side before its bytes reach
+    a shuffle: to members of those groups when their keys fit a broadcast
+    (checked by count), else to files of a shared size when those sizes fit
+    one (eight bytes a key, so a far larger set), else not at all. The final
+    aggregate groups on ``(size, content_hash, content)``, which compares the
+    bytes, and merges equal contents inside each task first, so a hot content
+    crosses the shuffle once per task, not once per file.
     """
     with_hash = (files.where(F.col("content").isNotNull())
                  .select("path", "size", "content", content_digest("content").alias("content_hash")))
-    shared = (with_hash.select(*GROUP_KEY, "path").groupBy(*GROUP_KEY)
-              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*GROUP_KEY))
-    shared = materialize(shared)
+    shared = materialize(with_hash.select(*GROUP_KEY).groupBy(*GROUP_KEY)
+                         .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*GROUP_KEY))
     candidates = with_hash
     if shared.count() <= max_broadcast_rows:
         candidates = with_hash.join(F.broadcast(shared), GROUP_KEY, "left_semi")
+    else:
+        sizes = materialize(shared.select("size").distinct())
+        if sizes.count() <= 8 * max_broadcast_rows:
+            candidates = with_hash.join(F.broadcast(sizes), "size", "left_semi")
     return (candidates.groupBy("size", "content_hash", "content")
             .agg(F.array_sort(F.collect_list("path")).alias("paths"),
                  F.count(F.lit(1)).alias("n_files"))

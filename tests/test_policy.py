@@ -95,3 +95,10 @@ def test_hot_split_semi_join(spark):
     split = join_group_stats(listed, shared, ["size"], hot_rows=5, how="left_semi")
     assert sorted(plain.select("path").collect()) == sorted(split.select("path").collect())
     assert split.count() == 30
+
+
+def test_verified_groups_without_key_broadcast(spark):
+    files = listed_files(tree(spark, "cat/a=X cat/b=X dog/c=X cat/d=Y cat/e=Z dog/f=Z cat/g=W"))
+    for bound in (0, 1, 1000):
+        rows = sorted((r["size"], tuple(r["paths"])) for r in G.verified_duplicate_groups(files, bound).collect())
+        assert [len(p) for _, p in rows] == [3, 2]
