@@ -270,6 +270,39 @@ def group_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.feed_quality(read_records(spark, data_dir, GROUPS))
 
 
+GROUP_FEED_QUALITY_SQL = """
+WITH per_message AS (
+  SELECT topic, partition_id, record_offset, count(*) AS copies,
+         any_value(record_key) AS k, any_value(record_value) AS v
+  FROM group_records GROUP BY topic, partition_id, record_offset
+),
+parts AS (
+  SELECT copies, k, v, string_split(TRY(decode(v)), '|') AS p FROM per_message
+),
+members AS (
+  SELECT copies, k, v, p, list_filter(p, lambda x: x <> '') AS m FROM parts
+),
+kinds AS (
+  SELECT CASE WHEN k IS NULL OR octet_length(k) <> 8 THEN 'bad_key'
+              WHEN v IS NULL THEN 'null_value'
+              WHEN len(m) = 0 THEN 'no_members'
+              WHEN len(list_distinct(m)) = 1 THEN 'single_member'
+              WHEN len(m) > len(list_distinct(m)) THEN 'repeated_member'
+              WHEN list_contains(p, '') THEN 'empty_member'
+              ELSE 'ok' END AS kind
+  FROM members
+),
+counts AS (
+  SELECT 'redelivered' AS kind, CAST(coalesce(sum(copies - 1), 0) AS BIGINT) AS n FROM per_message
+  UNION ALL SELECT kind, count(*) FROM kinds GROUP BY kind
+)
+SELECT k.kind, coalesce(c.n, 0) AS n_records
+FROM (VALUES ('redelivered'), ('bad_key'), ('null_value'), ('no_members'), ('single_member'),
+             ('repeated_member'), ('empty_member'), ('ok')) AS k(kind)
+LEFT JOIN counts c ON c.kind = k.kind
+"""
+
+
 def feed_final_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final groups of the channel: member sets no larger record of the size contains."""
     return FD.final_groups(_groups(spark, data_dir))
