@@ -323,6 +323,31 @@ def feed_connected_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.connected_groups(_groups(spark, data_dir))
 
 
+# Clusters in DuckDB: every path reachable from a path over the star links
+# of the records; the cluster id is the smallest reachable path.
+FEED_CONNECTED_GROUPS_SQL = "WITH RECURSIVE " + GROUP_RECORDS_SQL.strip() + """,
+linked AS (SELECT size, paths FROM grec WHERE len(paths) >= 2),
+edges AS (
+  SELECT DISTINCT a, b FROM (
+    SELECT list_min(paths) AS a, unnest(paths) AS b FROM linked
+    UNION ALL
+    SELECT unnest(paths) AS a, list_min(paths) AS b FROM linked) WHERE a <> b
+),
+reach(node, src) AS (
+  SELECT DISTINCT a, a FROM edges
+  UNION
+  SELECT e.b, r.src FROM reach r JOIN edges e ON r.node = e.a
+),
+labels AS (SELECT node, min(src) AS label FROM reach GROUP BY node),
+clusters AS (SELECT label, count(*) AS n_files, list_sort(list(node)) AS paths FROM labels GROUP BY label),
+sizes AS (
+  SELECT l.label, count(DISTINCT g.size) AS n_sizes
+  FROM grec g JOIN labels l ON list_min(g.paths) = l.node WHERE len(g.paths) >= 1 GROUP BY l.label
+)
+SELECT c.label AS cluster_id, c.n_files, s.n_sizes, c.paths FROM clusters c JOIN sizes s ON c.label = s.label
+"""
+
+
 def feed_removal_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per path named on the group channel, whether the policy marks it."""
     return FD.feed_removal_plan(_groups(spark, data_dir))
