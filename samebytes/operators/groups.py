@@ -25,13 +25,13 @@ from samebytes.session import materialize
 GROUP_KEY = ["size", "content_hash"]
 
 
-def fingerprint(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def fingerprint(files: DataFrame, keep: Sequence[str] = (), digest=content_digest) -> DataFrame:
     """path, label, size, readable, content_hash (plus ``keep`` columns) -- the
     bytes are dropped here."""
     return files.select(
         "path", "label", "size",
         F.col("content").isNotNull().alias("readable"),
-        content_digest("content").alias("content_hash"), *keep)
+        digest("content").alias("content_hash"), *keep)
 
 
 def size_buckets(files: DataFrame) -> DataFrame:
@@ -93,30 +93,39 @@ def group_stats(hashed: DataFrame) -> DataFrame:
                     "keeper"))
 
 
-def verified_duplicate_groups(files: DataFrame,
-                              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Groups confirmed on the full bytes: the content itself is a grouping key.
+def verification_candidates(files: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                            digest=content_digest) -> DataFrame:
+    """Readable files with their bytes and digest, filtered map-side to those
+    that can be in a group.
 
-    The hash groups are found first from digests alone, without moving any
-    bytes. The content scan is then filtered map-side before its bytes reach
-    a shuffle: to members of those groups when their keys fit a broadcast
-    (checked by count), else to files of a shared size when those sizes fit
-    one (eight bytes a key, so a far larger set), else not at all. The final
-    aggregate groups on ``(size, content_hash, content)``, which compares the
-    bytes, and merges equal contents inside each task first, so a hot content
-    crosses the shuffle once per task, not once per file.
+    Groups are found from digests alone first, without moving any bytes. The
+    content scan is then filtered before its bytes reach a shuffle: to
+    members of those groups when their keys fit a broadcast (checked by
+    count), else to files of a shared size when those sizes fit one (eight
+    bytes a key, so a far larger set), else not at all.
     """
     with_hash = (files.where(F.col("content").isNotNull())
-                 .select("path", "size", "content", content_digest("content").alias("content_hash")))
+                 .select("path", "label", "size", "content", digest("content").alias("content_hash")))
     shared = materialize(with_hash.select(*GROUP_KEY).groupBy(*GROUP_KEY)
                          .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*GROUP_KEY))
-    candidates = with_hash
     if shared.count() <= max_broadcast_rows:
-        candidates = with_hash.join(F.broadcast(shared), GROUP_KEY, "left_semi")
-    else:
-        sizes = materialize(shared.select("size").distinct())
-        if sizes.count() <= 8 * max_broadcast_rows:
-            candidates = with_hash.join(F.broadcast(sizes), "size", "left_semi")
+        return with_hash.join(F.broadcast(shared), GROUP_KEY, "left_semi")
+    sizes = materialize(shared.select("size").distinct())
+    if sizes.count() <= 8 * max_broadcast_rows:
+        return with_hash.join(F.broadcast(sizes), "size", "left_semi")
+    return with_hash
+
+
+def verified_duplicate_groups(files: DataFrame,
+                              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Groups confirmed on the full bytes: the content itself is a grouping key.
+
+    The aggregate groups candidates (``verification_candidates``) on
+    ``(size, content_hash, content)``, which compares the bytes, and merges
+    equal contents inside each task first, so a hot content crosses the
+    shuffle once per task, not once per file.
+    """
+    candidates = verification_candidates(files, max_broadcast_rows)
     return (candidates.groupBy("size", "content_hash", "content")
             .agg(F.array_sort(F.collect_list("path")).alias("paths"),
                  F.count(F.lit(1)).alias("n_files"))

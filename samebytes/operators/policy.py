@@ -90,3 +90,31 @@ def observe_progress(plan: DataFrame, name: str = "removal_progress") -> tuple[D
         F.count_if(removed & (F.col("verdict") == F.lit(SAME))).alias("n_same_class"),
         F.count_if(removed & (F.col("verdict") == F.lit(CROSS))).alias("n_cross_class"))
     return observed, obs
+
+
+def verified_removal_plan(files: DataFrame, digest=None) -> DataFrame:
+    """The removal plan with group membership confirmed on the full bytes.
+
+    The plan is built from digests as usual. Separately, the candidate files
+    are grouped on their bytes to count the distinct contents behind each
+    digest key; a key holding more than one (a digest collision) is planned
+    again with the bytes themselves as the group key. No member arrays are
+    formed, and only candidate bytes reach a shuffle.
+    """
+    from samebytes.functions.codecs import content_digest
+    from samebytes.operators.groups import fingerprint, verification_candidates
+    from samebytes.session import materialize
+    digest = digest or content_digest
+    hashed = materialize(fingerprint(files, digest=digest))
+    candidates = verification_candidates(files, digest=digest)
+    per_key = (candidates.groupBy(*GROUP_KEY, "content").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("n_contents")))
+    collided = materialize(per_key.where(F.col("n_contents") > 1).select(*GROUP_KEY))
+    clean = removal_plan(hashed.join(collided, GROUP_KEY, "left_anti"))
+    exact_key = F.concat_ws(":", F.col("content_hash"), F.hex("content"))
+    split = (candidates.join(collided, GROUP_KEY, "left_semi")
+             .select("path", "label", "size", F.lit(True).alias("readable"),
+                     exact_key.alias("content_hash")))
+    resolved = (removal_plan(split)
+                .withColumn("content_hash", F.substring_index("content_hash", ":", 1)))
+    return clean.unionByName(resolved)

@@ -130,6 +130,11 @@ def verified_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 VERIFIED_DUPLICATE_GROUPS_SQL = DUPLICATE_GROUPS_SQL
 
 
+def verified_removal_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The removal plan with every group confirmed on the full bytes."""
+    return P.verified_removal_plan(listed(spark, data_dir)).drop("content_hash")
+
+
 def classify_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each duplicate group with its distinct-label count and verdict."""
     groups = G.duplicate_groups(hashed(spark, data_dir, keep=False))
@@ -168,6 +173,7 @@ def removal_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REMOVAL_PLAN_SQL = _with(GROUPS_SQL, "SELECT size, path, label, verdict, action FROM plan")
+VERIFIED_REMOVAL_PLAN_SQL = REMOVAL_PLAN_SQL
 
 
 def dedup_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -102,3 +102,25 @@ def test_verified_groups_without_key_broadcast(spark):
     for bound in (0, 1, 1000):
         rows = sorted((r["size"], tuple(r["paths"])) for r in G.verified_duplicate_groups(files, bound).collect())
         assert [len(p) for _, p in rows] == [3, 2]
+
+
+def test_verified_plan_separates_colliding_digests(spark):
+    # A made-up digest that gives every content the same value, so each size
+    # is one digest group and only the byte check can tell the copies apart.
+    def colliding(content):
+        return F.sha2(F.lit("same"), 256)
+
+    files = listed_files(tree(spark, "cat/a=XX cat/b=XX dog/c=YY cat/d=ZZ cat/e=ZZ cat/f=Q"))
+    plan = {r["path"].split("/")[-1]: r["action"]
+            for r in P.verified_removal_plan(files, digest=colliding).collect()}
+    assert plan == {"a.jpg": "keep", "b.jpg": "remove", "d.jpg": "keep", "e.jpg": "remove"}
+    naive = P.removal_plan(G.fingerprint(files, digest=colliding))
+    assert naive.where(F.col("action") == "remove").count() == 5
+
+
+def test_verified_plan_equals_digest_plan_without_collisions(spark):
+    files = listed_files(tree(spark, "cat/a=X cat/b=X dog/c=X cat/d=Y cat/e=Y k=v/f=Z"))
+    key = ["path", "verdict", "action"]
+    got = sorted(P.verified_removal_plan(files).select(*key).collect())
+    want = sorted(P.removal_plan(G.fingerprint(files)).select(*key).collect())
+    assert got == want
