@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from samebytes.functions.codecs import content_digest
 from samebytes.functions.paths import folder_label
-from samebytes.operators.groups import GROUP_KEY, group_stats
+from samebytes.operators.groups import GROUP_KEY, fingerprint, group_stats, verification_candidates
 from samebytes.operators.skew import join_group_stats
+from samebytes.session import materialize
 
 SAME = "same_class"
 CROSS = "cross_class"
@@ -101,9 +103,6 @@ def verified_removal_plan(files: DataFrame, digest=None) -> DataFrame:
     again with the bytes themselves as the group key. No member arrays are
     formed, and only candidate bytes reach a shuffle.
     """
-    from samebytes.functions.codecs import content_digest
-    from samebytes.operators.groups import fingerprint, verification_candidates
-    from samebytes.session import materialize
     digest = digest or content_digest
     hashed = materialize(fingerprint(files, digest=digest))
     candidates = verification_candidates(files, digest=digest)
