@@ -62,3 +62,36 @@ def test_partial_aggregation_before_the_shuffle(spark, data, job):
     first_exchange = next(i for i, line in enumerate(tree) if "Exchange" in line)
     assert any("Aggregate" in line for line in tree[first_exchange + 1:]), "\n".join(tree)
     assert re.search(r"partial_(count|collect_list|sum)", text)
+
+
+def test_manifest_jobs_keep_bytes_out_of_exchanges(spark, data):
+    from samebytes.operators import manifest as M
+    from samebytes.sources.tables import MANIFEST, read_records, read_store
+    accepted = M.accepted_announcements(read_records(spark, data, MANIFEST))
+    joined = M.announced_files(accepted, M.store_index(read_store(spark, data)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _formatted(joined)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    blocks = _exchange_inputs(text)
+    assert any("hashpartitioning(path" in b for b in blocks), text
+    for block in blocks:
+        assert not re.search(r"\bcontent#", block.split("\n\n")[0]), block
+
+
+def test_removal_plan_at_scale_shape(spark, data):
+    from samebytes.operators.policy import removal_plan
+    from samebytes.plans.common import hashed
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _formatted(removal_plan(hashed(spark, data, keep=False)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in text
+    for block in _exchange_inputs(text):
+        assert not re.search(r"\bcontent#", block.split("\n\n")[0]), block
