@@ -52,3 +52,52 @@ def test_policy_properties(spark, files):
     removed = [r["path"] for r in plan if r["action"] == "remove"]
     survivors = hashed.where(~F.col("path").isin(removed)) if removed else hashed
     assert P.removal_plan(survivors).where(F.col("action") == "remove").count() == 0
+
+
+records_sets = st.lists(
+    st.tuples(st.sampled_from([4, 8]), st.sets(st.sampled_from(list("abcdefg")), min_size=1, max_size=5)),
+    min_size=0, max_size=12)
+
+
+def _group_frame(spark, recs):
+    import struct
+
+    from tests.helpers import records
+    rows = [(struct.pack(">q", size), "|".join(sorted(members)).encode(), 0, i)
+            for i, (size, members) in enumerate(recs)]
+    from samebytes.operators.feeds import accepted_groups
+    return accepted_groups(records(spark, rows))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(recs=records_sets)
+def test_final_groups_are_the_maximal_sets(spark, recs):
+    from samebytes.operators.feeds import final_groups
+    got = sorted((r["size"], tuple(r["paths"])) for r in final_groups(_group_frame(spark, recs)).collect())
+    distinct = {(size, frozenset(m)) for size, m in recs}
+    want = sorted((size, tuple(sorted(m))) for size, m in distinct
+                  if not any(s2 == size and m < m2 for s2, m2 in distinct))
+    assert got == want
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(recs=records_sets)
+def test_connected_groups_are_the_components(spark, recs):
+    from samebytes.operators.feeds import connected_groups
+    got = sorted(tuple(r["paths"]) for r in connected_groups(_group_frame(spark, recs)).collect())
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+    for _, members in recs:
+        members = sorted(members)
+        for p in members[1:]:
+            parent[find(p)] = find(members[0])
+    clusters = {}
+    for _, members in recs:
+        if len(members) > 1:
+            for p in members:
+                clusters.setdefault(find(p), set()).add(p)
+    assert got == sorted(tuple(sorted(c)) for c in clusters.values())
