@@ -309,6 +309,10 @@ def publish_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.col("record_value").cast("string").alias("value"))
 
 
+PUBLISH_MANIFEST_SQL = _with(LISTED_FILES_SQL, """
+SELECT CAST(json_object('mainClass', label, 'fileName', path) AS VARCHAR) AS value FROM listed""")
+
+
 def keep_multi_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size buckets of two or more listed files (the size test)."""
     return shared_size_buckets(spark, data_dir)
