@@ -40,6 +40,29 @@ _ROW_BITS = 33
 _EPOCH = 1_577_836_800  # 2020-01-01T00:00:00Z, origin of time-based sequences
 
 
+def _next_sequence(spark: SparkSession, folder: str) -> int:
+    """The publish time in seconds, but always above the folder's last
+    sequence, kept in a small ``_sequence`` file (hidden from Parquet readers),
+    so two publishes within one second still get distinct offsets."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_sequence")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    last = -1
+    if fs.exists(hpath):
+        stream = fs.open(hpath)
+        try:
+            last = int(stream.readUTF())
+        finally:
+            stream.close()
+    seq = max(int(time.time()) - _EPOCH, last + 1)
+    stream = fs.create(hpath, True)
+    try:
+        stream.writeUTF(str(seq))
+    finally:
+        stream.close()
+    return seq
+
+
 def publish(messages: DataFrame, folder: str, topic: str, batch_id: int | str | None = None) -> str:
     """Append messages (``record_key``, ``record_value`` binary) to a channel folder.
 
@@ -47,9 +70,10 @@ def publish(messages: DataFrame, folder: str, topic: str, batch_id: int | str |
     micro-batch) is also the offset sequence, otherwise the publish time in
     seconds is. Returns the sub-folder written.
     """
+    spark = messages.sparkSession
     batch = str(batch_id) if batch_id is not None else uuid.uuid4().hex
     target = f"{folder.rstrip('/')}/batch={batch}"
-    seq = int(batch_id) if isinstance(batch_id, int) else int(time.time()) - _EPOCH
+    seq = int(batch_id) if isinstance(batch_id, int) else _next_sequence(spark, folder)
     part = F.spark_partition_id()
     row = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     out = messages.select(

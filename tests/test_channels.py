@@ -136,3 +136,16 @@ def test_connected_groups_with_hot_hubs(spark):
     plain = sorted(tuple(r["paths"]) for r in FD.connected_groups(df).collect())
     split = sorted(tuple(r["paths"]) for r in FD.connected_groups(df, hot_rows=5).collect())
     assert plain == split == _components([v.decode().split("|") for _, v in vals])
+
+
+def test_quick_publishes_get_distinct_message_ids(spark):
+    import tempfile
+
+    from samebytes.plans.publishing import publish_summary
+    from samebytes.sources.channels import read_channel
+    folder = tempfile.mkdtemp(prefix="channel-") + "/summary"
+    for run in ("run-a", "run-b", "run-c"):
+        publish_summary(spark, 7, folder, "t", batch_id=run)
+    rows = read_channel(spark, folder).collect()
+    assert len(rows) == 3
+    assert len({(r["partition_id"], r["record_offset"]) for r in rows}) == 3
