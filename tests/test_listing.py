@@ -98,3 +98,9 @@ def test_directory_plan_hashes_only_shared_sizes(spark):
     assert hashed == {"/cat/a.jpg", "/cat/b.jpg", "/dog/c.jpg", "/dog/d.jpg"}
     plan = {r["path"][len(root):]: r["action"] for r in dedup_directory(spark, root).collect()}
     assert plan == {"/cat/a.jpg": "remove", "/cat/b.jpg": "remove", "/dog/c.jpg": "remove"}
+
+
+def test_watching_a_missing_folder_fails(spark):
+    from samebytes.sources.directory import watch_directory
+    with pytest.raises(FileNotFoundError):
+        watch_directory(spark, os.path.join(tempfile.mkdtemp(prefix="none-"), "absent"))
