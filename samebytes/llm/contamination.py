@@ -88,7 +88,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.75, wor
     found = None
     for number in sorted(r["block"] for r in blocks.select("block").distinct().collect()):
         table = WordHashes()
-        rows = [(r["item_id"], np.unique(shingle_hashes(table, r["text"], words)))
+        rows = [(r["item_id"], np.unique(shingle_hashes(table, r["text"].encode(), words)))
                 for r in blocks.where(F.col("block") == number).toLocalIterator()]
         part = _search(docs, spark.sparkContext.broadcast(ItemIndex(rows)), least, words)
         found = part if found is None else found.unionByName(part)
@@ -108,4 +108,4 @@ def _search(docs: DataFrame, index, least: float, words: int) -> DataFrame:
                  pa.array([r[2] for r in rows], pa.float64())], names=["doc_id", "item_id", "containment"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {kind}, item_id long, containment double")
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(search, f"doc_id {kind}, item_id long, containment double")

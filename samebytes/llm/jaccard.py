@@ -4,7 +4,8 @@ Two sets can only be similar enough if their prefixes meet: the first quarter
 of each in an order that all sets share. The order puts frequent shingles last, so few
 unrelated documents meet. Shingles that are frequent all the same are indexed in
 pairs, for which prefixes are one shingle longer; rare ones are indexed singly.
-Documents that meet are candidates, which are verified by their whole sets.
+Documents that meet are candidates. Small sketches rule most of them out for
+certain, and the others are verified by their whole sets.
 
 Large groups of near copies would give a candidate for every pair of their members.
 As only connections matter here, members are first compared with one leader of
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.config import MAX_BROADCAST_ROWS
@@ -27,12 +28,13 @@ from samebytes.llm.shingles import WordHashes, mixed, shingle_hashes
 from samebytes.session import materialize
 
 # A shingle is frequent when more than one set in so many has it.
-FREQUENT = 2000
+FREQUENT = 500
 # Sets up to this size index pairs of frequent shingles, larger ones single frequent
 # shingles, and those up to a third larger both, so that similar sets always meet.
 PAIRED = 120
 ENTRIES = {"key": "<u8", "sig": "<i8", "size": "<u4"}
 TOP = np.uint64(1 << 63)
+SKETCH = 1024  # bits of the smallest sketch
 
 
 def signature(shingles: np.ndarray) -> int:
@@ -41,33 +43,46 @@ def signature(shingles: np.ndarray) -> int:
     return int(np.int64(mixed(np.array([total]))[0].view(np.int64)))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of many classes of shingles whether the set has an odd number of them.
+
+    The sketches of two sets differ in no more bits than the sets in shingles. There is
+    a power of two of classes, at least as many as shingles; the two halves of a sketch
+    combine by exclusive or into the sketch of half the classes.
+    """
+    bits = max(SKETCH, 1 << int(len(shingles)).bit_length())
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(bool)).view("<i8")
+
+
 def describe(docs: DataFrame, words: int) -> DataFrame:
-    """(row, doc_id, n_shingles, sig) of each document, and rows without sig that
+    """(row, doc_id, n_shingles, sig, sketch) of each document, and rows without sig that
     hold the shingles that are frequent in one batch, with their counts."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
-        names = ["row", "doc_id", "n_shingles", "sig", "shingles", "counts"]
+        names = ["row", "doc_id", "n_shingles", "sig", "sketch", "shingles", "counts"]
         for batch in batches:
             sets: dict[int, np.ndarray] = {}
-            sizes, sigs = [], []
+            sizes, sigs, sketches = [], [], []
             for text in batch.column(2).to_pylist():
                 own = np.unique(shingle_hashes(table, text, words))
+                sketches.append(sketch(own))
                 sizes.append(len(own))
                 sigs.append(signature(own))
                 sets.setdefault(sigs[-1], own)
             shingles, counts = np.unique(np.concatenate(list(sets.values()) or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= max(2, len(sets) // FREQUENT)
+            often = counts >= max(3, len(sets) // FREQUENT)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(sigs, pa.int64()),
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(sigs, pa.int64()), pa.array(sketches, longs),
                  pa.nulls(len(sizes), pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, batch.schema.field(0).type), pa.nulls(1, batch.schema.field(1).type), pa.nulls(1, pa.int64()),
-                 pa.nulls(1, pa.int64()), pa.array([shingles[often].tobytes()]), pa.array([counts[often].astype("<i8").tobytes()])],
+                 pa.nulls(1, pa.int64()), pa.nulls(1, longs), pa.array([shingles[often].tobytes()]), pa.array([counts[often].astype("<i8").tobytes()])],
                 names=names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("row", "doc_id", "text").mapInArrow(
-        read, f"row long, doc_id {kind}, n_shingles long, sig long, shingles binary, counts binary")
+    longs, kind = pa.list_(pa.int64()), docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("row", "doc_id", F.col("text").cast("binary")).mapInArrow(
+        read, f"row long, doc_id {kind}, n_shingles long, sig long, sketch array<long>, shingles binary, counts binary")
 
 
 def frequent_shingles(described: DataFrame, sets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +99,7 @@ def frequent_shingles(described: DataFrame, sets: int) -> tuple[np.ndarray, np.n
                     [pa.array(np.frombuffer(shingles, "<i8")), pa.array(np.frombuffer(counts, "<i8"))], names=["shingle", "n"])
 
     found = (described.where("shingles is not null").select("shingles", "counts").mapInArrow(spread, "shingle long, n long")
-             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > max(2, sets // FREQUENT)).toArrow())
+             .groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > max(3, sets // FREQUENT)).toArrow())
     shingles, counts = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(shingles)
     return shingles[order], counts[order]
@@ -155,10 +170,26 @@ def meeting_groups(docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.n
                 [pa.array(np.repeat(gid, count)[member].view(np.int64)), pa.array(sig[member]), pa.array(size[member].astype(np.int64))],
                 names=["gid", "sig", "size"])
 
-    packed = docs.select("text").mapInArrow(index, packed_schema(ENTRIES))
+    packed = docs.select(F.col("text").cast("binary")).mapInArrow(index, packed_schema(ENTRIES))
     return by_bucket(packed, buckets).mapInArrow(meet, "gid long, sig long, size long").distinct()
 
 
+def near_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches don't rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("sig").alias(side), F.col("sketch").alias(f"{side}_sketch"),
+                                          F.col("n_shingles").alias(f"{side}_size")), side)
+    half = F.least(F.size("a_sketch"), F.size("b_sketch"))
+
+    def same_classes(column: str) -> Column:  # sizes within a factor of 4/3: at most twice as many
+        folded = F.zip_with(F.slice(column, 1, half), F.slice(column, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(column) > half, folded).otherwise(F.col(column))
+
+    different = F.zip_with(same_classes("a_sketch"), same_classes("b_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(different, F.lit(0), lambda total, bits: total + bits)
+    return pairs.where(differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b")
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(sig, shingles) of the documents ``wanted`` (row, sig)."""
     if wanted.count() <= MAX_BROADCAST_ROWS:
@@ -170,10 +201,10 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             sets = [np.unique(shingle_hashes(table, text, words)).tobytes() for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["sig", "shingles"])
 
-    return docs.join(wanted, "row").select("sig", "text").mapInArrow(read, "sig long, shingles binary")
+    return docs.join(wanted, "row").select("sig", F.col("text").cast("binary")).mapInArrow(read, "sig long, shingles binary")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets share ``percent`` of a hundred of their union."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,6 +216,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("sig")).distinct()
+    sets = materialize(shingle_sets(docs, classes.join(ends, "sig").select("row", "sig"), words))
     both = (pairs.join(sets.select(F.col("sig").alias("b"), F.col("shingles").alias("right")), "b")
             .join(sets.select(F.col("sig").alias("a"), F.col("shingles").alias("left")), "a"))
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
@@ -200,15 +233,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     component. Rows that share an id count as documents of their own.
     """
     described = materialize(describe(docs, words))
-    known = described.where("sig is not null").select("row", "doc_id", "n_shingles", "sig")
+    known = described.where("sig is not null").select("row", "doc_id", "n_shingles", "sig", "sketch")
     classes = materialize(known.where("n_shingles > 0").groupBy("sig").agg(
-        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies")))
+        F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"),
+        F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")))
     frequent = frequent_shingles(described, classes.count())
     groups = materialize(meeting_groups(docs, words, frequent))
-    sets = materialize(shingle_sets(docs, groups.select("sig").distinct().join(classes, "sig").select("row", "sig"), words))
 
     fits = F.least("size", "other") * 100 >= F.greatest("size", "other") * percent
-    tested = links = None
+    links = reached = None
     members = groups.withColumn("component", F.col("sig"))
     for attempt in range(3):
         other = members.select("gid", F.col("sig").alias("a"), F.col("size").alias("other"), F.col("component").alias("joined"))
@@ -217,14 +250,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
             other = other.groupBy("gid").agg(F.min_by(F.struct("a", "other", "joined"), order).alias("x")).select("gid", "x.*")
         pairs = (members.join(other, "gid").where((F.col("component") != F.col("joined")) & fits)
                  .select(F.least("a", "sig").alias("a"), F.greatest("a", "sig").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        if attempt and pairs.isEmpty():
-            continue
-        new = verified(pairs, sets, percent)
+        pairs = materialize(near_enough(pairs, classes, percent))
+        if links is not None and pairs.isEmpty():
+            break
+        new = verified(pairs, docs, classes, words, percent)
         links = materialize(new if links is None else links.unionByName(new))
-        tested = pairs if tested is None else tested.unionByName(pairs)
         reached = components(links)
         members = groups.join(reached.withColumnRenamed("node", "sig"), "sig", "left").withColumn(
             "component", F.coalesce("component", "sig"))

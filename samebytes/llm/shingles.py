@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import re
 
 import numpy as np
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 KEPT_WORDS = 1 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(31)
@@ -18,17 +15,17 @@ class WordHashes:
     """64-bit hashes of words, kept for the words seen so far."""
 
     def __init__(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[bytes, int] = {}
 
-    def of(self, text: str | None) -> np.ndarray:
-        """Hashes of a text's words in order, with A-Z taken as a-z."""
+    def of(self, text: bytes | None) -> np.ndarray:
+        """Hashes of a UTF-8 text's words in order, with A-Z taken as a-z. Words end at
+        the characters 9 to 13 and 32, as ``split`` has it for bytes."""
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        text = text or ""
-        words = WORD.findall(text.lower() if text.isascii() else text.translate(UPPER))
+        words = (text or b"").lower().split()
         known = self.known
         for word in set(words).difference(known):
-            digest = hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            digest = hashlib.blake2b(word, digest_size=8).digest()
             known[word] = int.from_bytes(digest, "little")
         return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
@@ -40,7 +37,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> SHIFT)
 
 
-def shingle_hashes(table: WordHashes, text: str | None, words: int = 5) -> np.ndarray:
+def shingle_hashes(table: WordHashes, text: bytes | None, words: int = 5) -> np.ndarray:
     """The hash of every run of ``words`` words, in order; of all words if there are fewer."""
     hashes = table.of(text)
     if not len(hashes):
@@ -48,5 +45,5 @@ def shingle_hashes(table: WordHashes, text: str | None, words: int = 5) -> np.nd
     width = min(words, len(hashes))
     total = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        total = mixed(total * MIX + hashes[i:len(hashes) - width + 1 + i])
-    return total
+        total = total * MIX + hashes[i:len(hashes) - width + 1 + i]
+    return mixed(total)
