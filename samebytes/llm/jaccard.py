@@ -9,7 +9,7 @@ certain, and the others are verified by their whole sets.
 
 Large groups of near copies would give a candidate for every pair of their members.
 As only connections matter here, members are first compared with one leader of
-their group, then with a second one; only pairs that are still not connected are compared in full.
+their group, the one with most frequent shingles, then with a second one; only pairs that are still not connected are compared in full.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ FREQUENT = 500
 # Sets up to this size index pairs of frequent shingles, larger ones single frequent
 # shingles, and those up to a third larger both, so that similar sets always meet.
 PAIRED = 120
-ENTRIES = {"key": "<u8", "sig": "<i8", "size": "<u4"}
+ENTRIES = {"key": "<u8", "sig": "<i8", "size": "<u4", "common": "<u1"}
 TOP = np.uint64(1 << 63)
 SKETCH = 1024  # bits of the smallest sketch
 
@@ -105,17 +105,20 @@ def frequent_shingles(described: DataFrame, sets: int) -> tuple[np.ndarray, np.n
     return shingles[order], counts[order]
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The keys under which a set of shingles is indexed for a similarity of 3/4."""
-    size = len(shingles)
+def index_keys(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The keys under which a set of shingles is indexed for a similarity of 3/4, and
+    how many of its shingles are frequent, from 0 to 255: of near copies the one that
+    the others were made from has most."""
+    size, often = len(shingles), np.zeros(0, bool)
     if size < 2:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), 0
     place = shingles >> np.uint64(1)
     if len(frequent):
         at = np.searchsorted(frequent, shingles).clip(max=len(frequent) - 1)
         often = frequent[at] == shingles
         place[often] = TOP | (np.minimum(counts[at[often]], 2**31 - 1).astype(np.uint64) << np.uint64(32)) | (
             shingles[often] & np.uint64(2**32 - 1))
+    share = 255 * int(often.sum()) // size
     prefix = np.sort(place)[:size - (3 * size + 3) // 4 + 2]
     rare, often = prefix[prefix < TOP], prefix[prefix >= TOP]
     keys = [rare]
@@ -124,11 +127,11 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -
     if size <= PAIRED * 4 // 3 + 1:
         left, right = np.triu_indices(len(often), 1)
         keys.append(mixed(often[left] * np.uint64(0x9E3779B97F4A7C15) + mixed(often[right])))
-    return np.concatenate(keys)
+    return np.concatenate(keys), share
 
 
 def meeting_groups(docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(gid, sig, size): the sets that meet under some key, as groups of two or more."""
+    """(gid, sig, size, common): the sets that meet under some key, as groups of two or more."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     buckets = 2 * partitions_of(docs)
 
@@ -136,28 +139,31 @@ def meeting_groups(docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.n
         table = WordHashes()
         for batch in batches:
             seen: set[int] = set()
-            keys, sigs, sizes = [], [], []
+            keys, shares, sigs, sizes = [], [], [], []
             for text in batch.column(0).to_pylist():
                 own = np.unique(shingle_hashes(table, text, words))
                 sig = signature(own)
                 if sig not in seen:
                     seen.add(sig)
-                    keys.append(index_keys(own, *shared.value))
+                    found, share = index_keys(own, *shared.value)
+                    keys.append(found)
+                    shares.append(share)
                     sigs.append(sig)
                     sizes.append(len(own))
             if keys:
                 each = [len(k) for k in keys]
                 flat = np.concatenate(keys)
                 yield pack({"key": flat, "sig": np.repeat(np.array(sigs, "<i8"), each),
-                            "size": np.repeat(np.array(sizes, "<u4"), each)}, mixed(flat), buckets)
+                            "size": np.repeat(np.array(sizes, "<u4"), each),
+                            "common": np.repeat(np.array(shares, "<u1"), each)}, mixed(flat), buckets)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, a in unpack(batches, ENTRIES):
             order = np.lexsort((a["sig"], a["key"]))
-            key, sig, size = (a[n][order] for n in ENTRIES)
+            key, sig, size, common = (a[n][order] for n in ENTRIES)
             new_key = np.append(True, key[1:] != key[:-1]) if len(key) else np.zeros(0, bool)
             once = new_key | np.append(True, sig[1:] != sig[:-1]) if len(key) else new_key
-            key, sig, size = key[once], sig[once], size[once]
+            key, sig, size, common = key[once], sig[once], size[once], common[once]
             start = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
             count = np.diff(np.append(start, len(key)))
             # Near copies meet under many keys: one group for each set of members is enough.
@@ -167,11 +173,11 @@ def meeting_groups(docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.n
             keep[first] = count[first] > 1
             member = np.repeat(keep, count)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(gid, count)[member].view(np.int64)), pa.array(sig[member]), pa.array(size[member].astype(np.int64))],
-                names=["gid", "sig", "size"])
+                [pa.array(np.repeat(gid, count)[member].view(np.int64)), pa.array(sig[member]), pa.array(size[member].astype(np.int64)),
+                 pa.array(common[member].astype(np.int32))], names=["gid", "sig", "size", "common"])
 
     packed = docs.select(F.col("text").cast("binary")).mapInArrow(index, packed_schema(ENTRIES))
-    return by_bucket(packed, buckets).mapInArrow(meet, "gid long, sig long, size long").distinct()
+    return by_bucket(packed, buckets).mapInArrow(meet, "gid long, sig long, size long, common int").distinct()
 
 
 def near_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -190,6 +196,63 @@ def near_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame
     return pairs.where(differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b")
 
 
+def near_in_groups(members: DataFrame, classes: DataFrame, percent: int, block: int = 2048) -> DataFrame:
+    """The pairs (a, b) of members of one group that are not connected yet and that their
+    sketches don't rule out.
+
+    Sketches are compared inside the tasks, so only the pairs that pass become rows.
+    Groups of more than ``block`` members are split, and each pair of parts is a task's work.
+    """
+    split = members.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low <> high").select("gid", "parts")
+    own = F.pmod(F.xxhash64("sig"), "parts")
+    placed = (members.select("gid", "sig", "component").join(split, "gid")
+              .select("gid", "sig", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+              .select("gid", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "sig", "component")
+              .join(classes.select("sig", "n_shingles", "sketch"), "sig"))
+
+    def pairs_of(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+        by_width: dict[int, list[tuple]] = {}
+        for row in rows:
+            by_width.setdefault(len(row[3]), []).append(row)
+        for width, left in by_width.items():
+            right = left + by_width.get(2 * width, [])
+            bits = np.array([r[3] if len(r[3]) == width else r[3][:width] ^ r[3][width:] for r in right]).view(np.uint64)
+            sig, component, size = (np.array([r[c] for r in right]) for c in range(3))
+            for n in range(len(left)):
+                most = (size[n + 1:] + size[n]) * (100 - percent)
+                differ = np.bitwise_count(bits[n + 1:] ^ bits[n]).sum(1, dtype=np.int64) * (100 + percent)
+                for other in sig[n + 1:][(differ <= most) & (component[n + 1:] != component[n])].tolist():
+                    yield min(int(sig[n]), other), max(int(sig[n]), other)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        current, found = None, set()
+
+        def out() -> pa.RecordBatch:
+            columns = list(zip(*found, strict=True)) or [(), ()]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+
+        for batch in batches:
+            keys = zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True)
+            sketches = batch.column(6)
+            flat, ends = sketches.flatten().to_numpy(), np.cumsum(sketches.value_lengths().to_numpy())
+            values = zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)), np.split(flat, ends[:-1]), strict=True)
+            for key, value in zip(keys, values, strict=True):
+                if key != current:
+                    found.update(pairs_of(held))
+                    held, current = [], key
+                    if len(found) > 100_000:
+                        yield out()
+                        found = set()
+                held.append(value)
+        found.update(pairs_of(held))
+        yield out()
+
+    return (placed.repartition("gid", "i", "j").sortWithinPartitions("gid", "i", "j")
+            .select("gid", "i", "j", "sig", "component", "n_shingles", "sketch").mapInArrow(compare, "a long, b long").distinct())
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(sig, shingles) of the documents ``wanted`` (row, sig)."""
     if wanted.count() <= MAX_BROADCAST_ROWS:
@@ -244,13 +307,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     links = reached = None
     members = groups.withColumn("component", F.col("sig"))
     for attempt in range(3):
-        other = members.select("gid", F.col("sig").alias("a"), F.col("size").alias("other"), F.col("component").alias("joined"))
         if attempt < 2:  # one leader for each group, the same one for groups with the same members
-            order = F.xxhash64("a", F.lit(attempt))
-            other = other.groupBy("gid").agg(F.min_by(F.struct("a", "other", "joined"), order).alias("x")).select("gid", "x.*")
-        pairs = (members.join(other, "gid").where((F.col("component") != F.col("joined")) & fits)
-                 .select(F.least("a", "sig").alias("a"), F.greatest("a", "sig").alias("b")).distinct())
-        pairs = materialize(near_enough(pairs, classes, percent))
+            order = F.struct(F.lit(0) if attempt else -F.col("common"), F.xxhash64("sig", F.lit(attempt)))
+            leaders = members.groupBy("gid").agg(F.min_by(
+                F.struct(F.col("sig").alias("a"), F.col("size").alias("other"), F.col("component").alias("joined")), order).alias("x"))
+            pairs = (members.join(leaders.select("gid", "x.*"), "gid").where((F.col("component") != F.col("joined")) & fits)
+                     .select(F.least("a", "sig").alias("a"), F.greatest("a", "sig").alias("b")).distinct())
+            pairs = materialize(near_enough(pairs, classes, percent))
+        else:
+            pairs = materialize(near_in_groups(members, classes, percent))
         if links is not None and pairs.isEmpty():
             break
         new = verified(pairs, docs, classes, words, percent)
