@@ -72,7 +72,7 @@ def fit_severity(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
     batches; the loss is convex and orders the thresholds by itself. Features can
     only raise the grade, so a text without marked words is clean. ``weights``
     are the rows' weights. Features of fewer than ``least_texts`` rows are left out,
-    and those of more than ``most_share`` of all rows: words of every kind of text.
+    and those of more than ``most_share`` of the rows of grade 0: words of every kind of text.
     """
     levels = int(grades.max(initial=0)) or 1
     if not len(rows):
@@ -81,8 +81,9 @@ def fit_severity(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray,
     flat, values = np.concatenate([i for i, _ in rows]), np.concatenate([v for _, v in rows])
     share = np.ones(len(rows)) if weights is None else weights
     share = share / share.sum()
+    clean = share * (grades == 0)
     useful = ((np.bincount(flat, minlength=FEATURES) >= least_texts)
-              & (np.bincount(flat, share[owner], FEATURES) <= max(most_share, least_texts / len(rows))))[flat]
+              & (np.bincount(flat, clean[owner], FEATURES) <= most_share * clean.sum()))[flat]
     owner, flat, values = owner[useful], flat[useful], values[useful]
     used, column = np.unique(flat, return_inverse=True)
     above, share = (grades[:, None] > np.arange(levels)).astype(float), share[:, None]
