@@ -17,6 +17,17 @@ REASON_BAD_JSON = "bad_json"
 REASON_NO_FILE_NAME = "no_file_name"
 
 
+# Closes the array that a message is parsed in, to see that the message is one JSON value.
+END_OF_MESSAGE = "end of message"
+
+
+def _one_json_value(text: Column) -> Column:
+    """The VARIANT of a text that holds one JSON value and nothing else, or null."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_OF_MESSAGE}"]')))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == END_OF_MESSAGE) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
 def _is_string_field(doc: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant")) == F.lit("STRING")
 
@@ -29,7 +40,7 @@ def parse_announcements(records: DataFrame) -> DataFrame:
     """
     text = F.col("record_value").cast("string")
     parsed = records.withColumn(
-        "_doc", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+        "_doc", F.when(F.is_valid_utf8(text), _one_json_value(text)))
     doc = F.col("_doc")
     is_object = F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
     reason = (F.when(F.col("record_value").isNull(), F.lit(REASON_NULL))

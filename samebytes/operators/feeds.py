@@ -125,8 +125,7 @@ def _contained(cand: DataFrame, members: DataFrame) -> DataFrame:
     return hits.where(F.col("hits") == F.col("n_files")).select("set_id").distinct()
 
 
-def connected_groups(groups: DataFrame, max_rounds: int = 200,
-                     hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def connected_groups(groups: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Clusters of paths linked by sharing a record, by iterative label propagation.
 
     Each record links its members to its smallest member (a star, not all
@@ -146,7 +145,8 @@ def connected_groups(groups: DataFrame, max_rounds: int = 200,
     hubs, n_hubs = hot_keys(edges, "b", hot_rows)
     labels = materialize(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label"))
                          .withColumnRenamed("a", "node"))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         spread = (lookup_with_hot_keys(edges, "b", labels.withColumnRenamed("node", "b"), hubs, n_hubs)
                   .groupBy("a").agg(F.min("label").alias("nbr")).withColumnRenamed("a", "node"))
         step = materialize(labels.join(spread, "node", "left")
@@ -158,10 +158,6 @@ def connected_groups(groups: DataFrame, max_rounds: int = 200,
         changed = (jump.join(labels.withColumnRenamed("label", "previous"), "node")
                    .where(F.col("label") != F.col("previous")).limit(1).count())
         labels = jump
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"cluster labels did not settle within {max_rounds} rounds")
     touching = groups.where(F.col("n_files") >= 1)
     sizes = (touching.select("size", F.array_min("paths").alias("node")).distinct()
              .join(labels, "node").groupBy("label").agg(F.countDistinct("size").alias("n_sizes")))

@@ -69,13 +69,17 @@ def announced_files(accepted: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def attach_file_size(accepted: DataFrame, store: DataFrame) -> DataFrame:
-    """path, size, readable per distinct announced path (no content is hashed)."""
-    index = store.select("path", F.col("length").alias("size"),
-                         F.col("content").isNotNull().alias("readable"))
+    """path, size, readable per distinct announced path (no content is hashed).
+
+    Sizes come from a scan without the content. Unreadable files are found apart, by a
+    filter for null contents that skips the row groups without any.
+    """
+    sizes = store.select("path", F.col("length").alias("size"))
+    unreadable = store.where(F.col("content").isNull()).select("path", F.lit(True).alias("unreadable"))
     paths = accepted.select("path").distinct()
-    return (paths.join(index, "path", "left")
+    return (paths.join(sizes, "path", "left").join(unreadable, "path", "left")
             .select("path", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
-                    F.coalesce("readable", F.lit(False)).alias("readable")))
+                    (F.col("size").isNotNull() & F.col("unreadable").isNull()).alias("readable")))
 
 
 def repeat_announcements(accepted: DataFrame) -> DataFrame:

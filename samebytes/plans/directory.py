@@ -17,16 +17,18 @@ from samebytes.operators.groups import shared_sizes
 from samebytes.operators.listing import listed_files
 from samebytes.operators.policy import removal_plan
 from samebytes.session import materialize
-from samebytes.sources.directory import hash_files, scan_directory
+from samebytes.sources.directory import hash_files, list_directory, local_root
 
 
 def hashed_directory(spark: SparkSession, root: str,
                      suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
     """Shared-size candidates of the tree with label and digest, checkpointed."""
-    files = listed_files(scan_directory(spark, root, with_content=False), root, suffixes)
+    root = local_root(root)
+    files = listed_files(list_directory(spark, root), root, suffixes)
     meta = files.select("path", "size")
     candidates = meta.join(shared_sizes(meta).select("size"), "size", "left_semi")
-    hashed = hash_files(candidates).withColumn("label", label_below("path", root))
+    # A common size holds many files: spread them by path before they are read.
+    hashed = hash_files(candidates.repartition("path")).withColumn("label", label_below("path", root))
     return materialize(hashed)
 
 

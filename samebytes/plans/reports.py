@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,7 +254,7 @@ def removal_plan_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 REMOVAL_PLAN_UPSERT_SQL = _with(GROUPS_SQL, "SELECT size, path, label, verdict, action FROM plan")
 
 
-def dedup_to_fixpoint(spark: SparkSession, data_dir: str, max_rounds: int = 10) -> DataFrame:
+def dedup_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds of the policy on the survivors until a round removes nothing.
 
     Each round's counts come from the group statistics alone; the plan is
@@ -261,7 +263,7 @@ def dedup_to_fixpoint(spark: SparkSession, data_dir: str, max_rounds: int = 10)
     from samebytes.operators.policy import marked_count
     files = hashed(spark, data_dir)
     rows = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         stats = materialize(group_stats(files))
         totals = stats.agg(F.count(F.lit(1)).alias("g"),
                            F.coalesce(F.sum(marked_count(F.col("n_files"), F.col("n_labels"))), F.lit(0))

@@ -1,10 +1,9 @@
 """A real directory tree as a file store.
 
-``binaryFile`` lists files in parallel on the executors. Reading only
-``path``, ``modificationTime`` and ``length`` does not open the files; the
-``content`` column is read only when selected. Note that ``binaryFile`` skips
-empty files and names starting with '_' or '.'; such files can still be
-supplied through a manifest.
+``list_directory`` lists folders on the executors, one class folder a task's
+unit of work, and returns every file, also empty, hidden and underscored ones.
+The watched stream reads through ``binaryFile``, which skips empty files and
+names starting with '_' or '.'.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samebytes.session import materialize
+
 
 def check_root(spark: SparkSession, root: str) -> None:
     """Fail unless ``root`` exists and is a folder."""
@@ -33,6 +34,54 @@ def _as_store(raw: DataFrame, with_content: bool) -> DataFrame:
     return raw.select(*cols)
 
 
+LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, is_folder boolean"
+
+
+def local_root(root: str) -> str:
+    """The path of a folder on a mount that driver and executors share; accepts ``file:`` URIs."""
+    from urllib.parse import unquote, urlsplit
+    if root.startswith("file:"):
+        return unquote(urlsplit(root).path)
+    if "://" in root:
+        raise ValueError(f"only folders on a shared mount can be listed: {root}")
+    return root
+
+
+def _entries(folders: DataFrame) -> DataFrame:
+    """Files and folders directly inside each folder of ``folders`` (path). A folder that
+    the executors can't list fails the job."""
+    def entries_of_folders(batches):
+        import os
+        from itertools import batched
+
+        import pyarrow as pa
+
+        names = ["path", "modification_time", "length", "is_folder"]
+        kinds = [pa.string(), pa.timestamp("us", tz="UTC"), pa.int64(), pa.bool_()]
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                with os.scandir(folder) as found:
+                    for part in batched(found, 10_000):
+                        rows = [(e.path, e.stat(), e.is_dir()) for e in part if e.is_dir() or e.is_file()]
+                        columns = [[r[0] for r in rows], [r[1].st_mtime_ns // 1000 for r in rows],
+                                   [r[1].st_size for r in rows], [r[2] for r in rows]]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+    return folders.select("path").mapInArrow(entries_of_folders, LISTING_SCHEMA)
+
+
+def list_directory(spark: SparkSession, root: str) -> DataFrame:
+    """path, modification_time and length of the files in the class folders of ``root``
+    and in ``root`` itself, with a null content column as in the store schema."""
+    root = local_root(root)
+    check_root(spark, f"file://{root}")
+    top = materialize(_entries(spark.createDataFrame([(root,)], "path string")))
+    folders = top.where("is_folder").repartition("path")
+    files = top.where("not is_folder").unionByName(_entries(folders).where("not is_folder"))
+    return files.select("path", "modification_time", "length", F.lit(None).cast("binary").alias("content"))
+
+
 def scan_directory(spark: SparkSession, root: str, with_content: bool = True) -> DataFrame:
     """The files below ``root`` in the store schema, paths without the ``file:`` scheme."""
     check_root(spark, root)

@@ -252,16 +252,20 @@ def stream_class_removal_counts(files: DataFrame, out_dir: str, trigger: dict |
 
 
 def publish_summary_after(spark: SparkSession, queries: Sequence[StreamingQuery], out_dir: str,
-                          delay_s: float | None, run_id: str) -> None:
-    """Publish exactly one summary for this run: after ``delay_s`` seconds, or
+                          delay_s: float | None, run_id: str, started: float | None = None) -> None:
+    """Publish exactly one summary for this run: ``delay_s`` seconds after its start, or
     as soon as the queries have drained their input, with the latest total.
-    The queries keep running afterwards."""
-    deadline = None if delay_s is None else time.monotonic() + delay_s
+    The queries keep running afterwards. ``started`` is the run's start by
+    ``time.monotonic()``, by default this call."""
+    deadline = None if delay_s is None else (time.monotonic() if started is None else started) + delay_s
     for q in queries:
         if deadline is None:
             q.awaitTermination()
-        else:
-            q.awaitTermination(max(0.0, deadline - time.monotonic()))
+            continue
+        left = deadline - time.monotonic()
+        if left <= 0:
+            break
+        q.awaitTermination(left)
     n = read_total(spark, out_dir).first()["n_remove"]
     publish_summary(spark, n, f"{out_dir}/summary_channel", SUMMARY_TOPIC, batch_id=run_id)
 

@@ -104,3 +104,44 @@ def test_watching_a_missing_folder_fails(spark):
     from samebytes.sources.directory import watch_directory
     with pytest.raises(FileNotFoundError):
         watch_directory(spark, os.path.join(tempfile.mkdtemp(prefix="none-"), "absent"))
+
+
+def test_directory_plan_sees_hidden_and_underscored_files(spark):
+    from samebytes.plans.directory import dedup_directory
+    root = tempfile.mkdtemp(prefix="complete-")
+    for name in ("cat/a.jpg", "cat/b.jpg", "dog/_c.jpg"):
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "wb") as file:
+            file.write(b"the same bytes")
+    for start in (root, f"file://{root}"):
+        plan = {r["path"][len(root):]: r["action"] for r in dedup_directory(spark, start).collect()}
+        assert plan == {"/cat/a.jpg": "remove", "/cat/b.jpg": "remove", "/dog/_c.jpg": "remove"}
+    with pytest.raises(ValueError):
+        dedup_directory(spark, "store://bucket/trainset")
+
+
+def test_messages_hold_one_json_object(spark):
+    """Texts made up for this test: only whole JSON objects are accepted."""
+    from samebytes.functions.announcements import parse_announcements
+    texts = ['{"fileName":"/a/b"}', ' {"fileName":"/a/b"} ', '{"fileName":"/a/b"} trailing', '{"fileName":"/a/b"}{"x":1}',
+             '{"fileName":"/a/b"},{"x":1}', '{"fileName":"/a/b"},"end of message"', '{"x":1,"x":2,"fileName":"/a/b"}', "", "[]"]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, record_value binary")
+    found = {r["i"]: r["reason"] for r in parse_announcements(rows).collect()}
+    assert found == {0: None, 1: None, 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: None, 7: "bad_json", 8: "bad_json"}
+
+
+def test_summary_is_published_after_the_delay_with_running_queries(spark):
+    import time
+
+    from samebytes.streaming import jobs
+
+    class Running:
+        def awaitTermination(self, timeout=None):
+            assert timeout is not None and timeout > 0
+            time.sleep(timeout)
+
+    out = tempfile.mkdtemp(prefix="summary-")
+    started = time.monotonic()
+    jobs.publish_summary_after(spark, [Running()] * 4, out, 1.0, "run", started)
+    assert time.monotonic() - started >= 1.0
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/summary_channel").count() == 1
