@@ -27,19 +27,22 @@ def _point(links: DataFrame, to_larger: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node has one link to a smaller node, which has none itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+    return not ends.groupBy("node").agg((F.sum("down") + F.max("up")).alias("n")).where("n > 1").count()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b): the smallest node it is connected with.
 
-    Alternates two star steps until nothing moves; the number of rounds grows with the
-    logarithm of the number of nodes. Links of a node to itself are ignored.
+    Alternates two star steps until every component is a star around its smallest node;
+    the number of rounds grows with the logarithm of the number of nodes. Links of a node
+    to itself are ignored.
     """
-    links = materialize(links.select("a", "b").where("a <> b").distinct())
-    state = None
-    while True:
+    links = materialize(_point(_point(links.select("a", "b").where("a <> b"), True), False))
+    while not _only_stars(links):
         links = materialize(_point(_point(links, True), False))
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
