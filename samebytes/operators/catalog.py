@@ -2,10 +2,11 @@
 
 The catalog has one row per distinct readable content. It is kept current
 from a *file index* (one row per file: path, label, size, content_hash,
-modification_time) stored as a keyed table bucketed by content hash. Merging
-new files upserts them into the index by path -- so merging the same files
-twice changes nothing -- and then recomputes the catalog rows of only the
-buckets the new files touch.
+modification_time), a keyed table bucketed by path. Merging files recomputes the
+catalog rows of the contents that they have now and of those that they had
+before, so a rewritten file counts under its new content only, and merging the
+same files twice changes nothing. Rows that no longer hold stay in the stored
+tables as markers without a content or without files; readers leave them out.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from samebytes.operators.groups import GROUP_KEY, group_stats
 from samebytes.operators.policy import removal_plan
-from samebytes.operators.tables import BUCKET, KeyedTable
+from samebytes.operators.tables import KeyedTable, replace_by_key
+from samebytes.session import materialize
 
 
 def content_catalog(files: DataFrame) -> DataFrame:
     """One row per distinct readable content among hashed files."""
-    return (files.where(F.col("readable") if "readable" in files.columns else F.lit(True))
+    return (files.where(F.col("content_hash").isNotNull())
             .groupBy(*GROUP_KEY)
             .agg(F.count(F.lit(1)).alias("n_files"),
                  F.min("path").alias("first_path"),
@@ -28,40 +30,45 @@ def content_catalog(files: DataFrame) -> DataFrame:
                  F.min("modification_time").alias("first_modified")))
 
 
-def _upsert_files(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """File index rows by path; an incoming row replaces a stored one."""
-    kept = current.join(incoming.select("path"), "path", "left_anti")
-    return kept.unionByName(incoming.dropDuplicates(["path"]))
-
-
 class ContentCatalog:
     """A file index and the content catalog derived from it, in one folder."""
 
     INDEX_COLUMNS = ["path", "label", "size", "content_hash", "modification_time"]
 
     def __init__(self, folder: str, n_buckets: int | None = None):
-        self.index = KeyedTable(f"{folder}/file_index", ["path"], n_buckets, ["content_hash"])
+        self.index = KeyedTable(f"{folder}/file_index", ["path"], n_buckets)
         self.catalog = KeyedTable(f"{folder}/catalog", GROUP_KEY, n_buckets, ["content_hash"])
 
     def create(self, files: DataFrame) -> None:
-        files = files.where(F.col("readable")).select(*self.INDEX_COLUMNS)
-        self.index.create(files)
+        self.index.create(files.select(*self.INDEX_COLUMNS))
         self.catalog.create(content_catalog(self.index.read()))
 
-    def merge(self, files: DataFrame) -> None:
-        files = files.where(F.col("readable")).select(*self.INDEX_COLUMNS)
-        self.index.merge(files, _upsert_files)
-        touched = files.select(*GROUP_KEY).distinct()
-
-        def recompute(current: DataFrame, incoming: DataFrame) -> DataFrame:
-            return current.join(incoming.select(*GROUP_KEY), GROUP_KEY, "left_anti").unionByName(incoming)
-
-        buckets = [r[0] for r in self.index.bucketed(touched).select(BUCKET).distinct().collect()]
-        fresh = content_catalog(self.index.read(buckets).join(touched, GROUP_KEY, "left_semi"))
-        self.catalog.merge(fresh, recompute)
+    def merge(self, files: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Take in new and rewritten ``files``, and drop the ``deleted`` ones (path).
+
+        The index is written last: a merge that stops halfway finds the former contents
+        there again when it is repeated.
+        """
+        incoming = files.select(*self.INDEX_COLUMNS).dropDuplicates(["path"])
+        if deleted is not None:
+            gone = deleted.select("path").distinct().join(incoming.select("path"), "path", "left_anti")
+            incoming = incoming.unionByName(gone, allowMissingColumns=True)
+        incoming = materialize(incoming)
+        stored = self.index.read() if self.index.exists() else incoming.limit(0)
+        before = stored.join(incoming.select("path"), "path", "left_semi")
+        touched = before.unionByName(incoming).where(F.col("content_hash").isNotNull()).select(*GROUP_KEY).distinct()
+        # Contents are counted before they meet the touched ones, so a common one is a single row there.
+        counted = content_catalog(replace_by_key(["path"])(stored, incoming))
+        fresh = touched.join(counted, GROUP_KEY, "left").withColumn("n_files", F.coalesce("n_files", F.lit(0)))
+        self.catalog.merge(fresh, replace_by_key(GROUP_KEY))
+        self.index.merge(incoming, replace_by_key(["path"]), cut_incoming=False)
+
+    def files(self) -> DataFrame:
+        """The readable files that the catalog counts."""
+        return self.index.read().where(F.col("content_hash").isNotNull())
 
     def read(self) -> DataFrame:
-        return self.catalog.read()
+        return self.catalog.read().where(F.col("n_files") > 0)
 
 
 def touched_groups(hashed: DataFrame, new_files: DataFrame) -> DataFrame:
