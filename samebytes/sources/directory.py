@@ -99,11 +99,43 @@ def watch_directory(spark: SparkSession, root: str, max_files_per_trigger: int |
     return _as_store(reader.load(root), True)
 
 
+def file_sizes(paths: DataFrame, mount: str = "/") -> DataFrame:
+    """path, size, readable for each of ``paths`` (path), looked up below ``mount`` on the
+    executors. Where no file is (a folder is none), size is 0 and readable false; any other
+    failure, such as a mount that an executor lacks, fails the job."""
+    def sizes_of_files(batches):
+        import errno
+        import os
+        import stat
+
+        import pyarrow as pa
+
+        absent = {errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG}
+        for batch in batches:
+            if not os.path.isdir(mount):
+                raise FileNotFoundError(f"not a folder here: {mount}")
+            sizes = []
+            for path in batch.column(0).to_pylist():
+                found = None
+                if "\0" not in path:
+                    try:
+                        found = os.stat(f"{mount}/{path}")
+                    except OSError as error:
+                        if error.errno not in absent:
+                            raise
+                sizes.append(found.st_size if found and stat.S_ISREG(found.st_mode) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s or 0 for s in sizes], pa.int64()), pa.array([s is not None for s in sizes])],
+                names=["path", "size", "readable"])
+
+    return paths.select("path").mapInArrow(sizes_of_files, "path string, size bigint, readable boolean")
+
+
 HASHED_SCHEMA = "path string, size bigint, readable boolean, content_hash string"
 
 
-def hash_files(files: DataFrame) -> DataFrame:
-    """SHA-256 of the files named in ``files`` (path, size), read on the executors.
+def hash_files(files: DataFrame, mount: str = "/") -> DataFrame:
+    """SHA-256 of the files named in ``files`` (path, size), read below ``mount`` on the executors.
 
     The paths must be reachable from every executor (a shared mount). Only
     the rows given are opened, so callers pass just the duplicate candidates.
@@ -123,7 +155,7 @@ def hash_files(files: DataFrame) -> DataFrame:
             for path in batch.column("path").to_pylist():
                 try:
                     h = hashlib.sha256()
-                    with open(path, "rb") as fh:
+                    with open(f"{mount}/{path}", "rb") as fh:
                         for piece in iter(lambda: fh.read(1 << 20), b""):
                             h.update(piece)
                     digests.append(h.hexdigest())
