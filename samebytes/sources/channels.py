@@ -11,7 +11,9 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from itertools import count
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,26 +43,22 @@ _EPOCH = 1_577_836_800  # 2020-01-01T00:00:00Z, origin of time-based sequences
 
 
 def _next_sequence(spark: SparkSession, folder: str) -> int:
-    """The publish time in seconds, but always above the folder's last
-    sequence, kept in a small ``_sequence`` file (hidden from Parquet readers),
-    so two publishes within one second still get distinct offsets."""
+    """The publish time in seconds, or the next number that no publish has claimed.
+
+    A claim is an empty file (hidden from Parquet readers) that is never overwritten, so
+    publishers in the same second get distinct offsets. The file system must create files
+    exclusively, as HDFS does, for this to hold between sessions.
+    """
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_sequence")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    last = -1
-    if fs.exists(hpath):
-        stream = fs.open(hpath)
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for seq in count(int(time.time()) - _EPOCH):
+        claim = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_sequence-{seq}")
         try:
-            last = int(stream.readUTF())
-        finally:
-            stream.close()
-    seq = max(int(time.time()) - _EPOCH, last + 1)
-    stream = fs.create(hpath, True)
-    try:
-        stream.writeUTF(str(seq))
-    finally:
-        stream.close()
-    return seq
+            fs.create(claim, False).close()
+            return seq
+        except Py4JJavaError:
+            if not fs.exists(claim):
+                raise
 
 
 def publish(messages: DataFrame, folder: str, topic: str, batch_id: int | str | None = None) -> str:
