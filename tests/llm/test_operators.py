@@ -176,6 +176,18 @@ def test_repeated_sentences(spark):
     assert [(s.start, s.stop) for s in got[2].removed] == [(0, 34), (46, 80)]
 
 
+def test_repeated_lines_and_passages_of_short_sentences(spark):
+    """Made-up texts: a short line, noise, a passage of short sentences inside lines, and texts without spaces."""
+    noise, passage = "WORD!! " * 60 + "WORD!!", "So it is. Yes. He left us. No one. Why?"
+    docs = [(1, f"Read more\n{noise} x\nFirst one here: Dr. Who. {passage} Then this."), (2, f"Other: Dr. Jones. {passage} And that.\n  read  MORE \n{noise} x"),
+            (3, "今天天气很好我们去公园。你好。他说了很多话给我们听。"), (4, "新的开始。今天天气很好我们去公园。你好。"),
+            (5, "ฉันชอบกินข้าวผัดมาก วันนี้อากาศดีมากเลย"), (6, "เมื่อวานฝนตกหนักทั้งวัน วันนี้อากาศดีมากเลย")]
+    got = {r.doc_id: r.text for r in without_repeated_units(documents(spark.createDataFrame(docs, "doc_id long, text string"))).collect()}
+    assert got[1].startswith("Read more\nWORD!! ") and got[1].endswith(docs[0][1].split("\n")[2])
+    assert got[2].split() == "Other: Dr. Jones. And that.".split()
+    assert [got[i].strip() for i in (3, 4, 5, 6)] == [docs[2][1], "新的开始。", docs[4][1], "เมื่อวานฝนตกหนักทั้งวัน"]
+
+
 def test_token_counts_and_packing(spark, corpus):
     texts = ["don't <|endoftext|> stop", "\x1c\x85 x  ", "ΑΣ ½ ² é İ", "aaaa" * 90]
     rows = [(100 + i, t, "x") for i, t in enumerate(texts)]
