@@ -317,7 +317,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
         else:
             pairs = materialize(near_in_groups(members, classes, percent))
         if links is not None and pairs.isEmpty():
-            break
+            continue  # members that no leader links can still be linked to each other
         new = verified(pairs, docs, classes, words, percent)
         links = materialize(new if links is None else links.unionByName(new))
         reached = components(links)

@@ -71,6 +71,14 @@ def test_similar_documents(corpus):
     assert collections.Counter(found) == collections.Counter(want)
 
 
+def test_near_copies_that_their_leader_resembles_neither_of(spark):
+    """The long text leads the only group in both rounds, and links with no member."""
+    notice = prose(42, 10)[:-1]
+    docs = [(1, f"{notice} {prose(43, 60)}"), (2, f"{notice} one"), (3, f"{notice} two")]
+    found = similar_documents(documents(spark.createDataFrame(docs, "doc_id long, text string"))).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 2}
+
+
 def test_repeated_strings(corpus):
     seen, want = set(), []
     for i, text in in_order(corpus):
