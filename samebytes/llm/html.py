@@ -4,7 +4,7 @@ The standard library's parser streams a page's events into lines, one per block
 element, each with its text and its number of tags. Lines in elements that are
 never content (menus, forms, scripts, adverts, reader comments and so on) are left out.
 The ratios of text to tags of the rest are smoothed with a Gaussian kernel, and
-a threshold between their two clusters selects the regions of content.
+a threshold between their two clusters finds the regions of content, which stay whole.
 """
 
 from __future__ import annotations
@@ -33,12 +33,15 @@ MARKS = frozenset("""ad ads adsense advert advertisement advertising adverts ale
     sidebar social sponsor sponsored subscribe toolbar widget""".split())
 WORD = re.compile(r"[a-z]+")
 REGIONS = frozenset({"article", "main"})
+REPEATED = frozenset("dd dt li option tr".split())  # end where the next one begins
 
 
 class Line(NamedTuple):
     text: str
     tags: int
     region: int
+    block: int  # the innermost block element around it
+    linked: bool  # whether all of its text is in links
 
 
 class PageLines(HTMLParser):
@@ -46,6 +49,11 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.parents = [0]  # of each block element; 0 is the page
+        self.names = [""]
+        self.blocks = [0]  # the open ones
+        self.in_link = False
+        self.linked = True
         self.lines: list[Line] = []
         self.words: list[str] = []
         self.tags = 0
@@ -57,9 +65,10 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.lines.append(Line(text, self.tags, self.regions[min(1, len(self.regions) - 1)]))
+            self.lines.append(Line(text, self.tags, self.regions[min(1, len(self.regions) - 1)], self.blocks[-1], self.linked))
             self.tags = 0
         self.words = []
+        self.linked = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped == "p" and tag in BLOCKS:
@@ -75,9 +84,19 @@ class PageLines(HTMLParser):
         if tag in NEVER_CONTENT or (tag == "header" and len(self.regions) == 1) or (attrs and self.marked(tag, attrs)):
             if tag not in EMPTY:
                 self.skipped, self.depth = tag, 1
-        elif tag in REGIONS:
+            return
+        if tag in REGIONS:
             self.made += 1
             self.regions.append(self.made)
+        if tag == "a":
+            self.in_link = True
+        elif tag in BLOCKS and tag not in EMPTY:
+            last = self.names[self.blocks[-1]]
+            if last == "p" or (last == tag and tag in REPEATED):
+                self.blocks.pop()
+            self.parents.append(self.blocks[-1])
+            self.names.append(tag)
+            self.blocks.append(len(self.names) - 1)
 
     @staticmethod
     def marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -93,14 +112,20 @@ class PageLines(HTMLParser):
                 self.skipped = ""
             return
         self.tags += 1
-        if tag in BLOCKS:
+        if tag == "a":
+            self.in_link = False
+        elif tag in BLOCKS:
             self.end_line()
+            at = next((n for n in range(len(self.blocks) - 1, 0, -1) if self.names[self.blocks[n]] == tag), 0)
+            if at:
+                del self.blocks[at:]
         if tag in REGIONS and len(self.regions) > 1:
             self.regions.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.words.append(data)
+            self.linked &= self.in_link or data.isspace()
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -122,11 +147,39 @@ def threshold(values: np.ndarray, rounds: int = 20) -> float:
     return cut
 
 
+def content_region(page: PageLines, chosen: np.ndarray) -> list[bool]:
+    """Which lines are in the innermost element that holds all ``chosen`` ones and is more than
+    a single line. Lists of nothing but links before or after the chosen lines are menus."""
+    def sums(values: list[bool]) -> list[int]:
+        total = [0] * len(page.parents)
+        for line, value in zip(page.lines, values, strict=True):
+            total[line.block] += int(value)
+        for n in range(len(total) - 1, 0, -1):
+            total[page.parents[n]] += total[n]
+        return total
+
+    held, linked = sums([True] * len(page.lines)), sums([line.linked for line in page.lines])
+    menu = [False] * len(held)
+    for n in range(1, len(held)):
+        menu[n] = menu[page.parents[n]] or (page.names[n] in ("ul", "ol") and linked[n] == held[n])
+    picked = [bool(c) and not menu[line.block] for line, c in zip(page.lines, chosen, strict=True)]
+    if not any(picked):
+        return chosen.tolist()
+    around = sums(picked)
+    region = max(n for n in range(len(held)) if around[n] == around[0] and (held[n] > 1 or not n))
+    inside = [n == region for n in range(len(held))]
+    for n in range(region + 1, len(held)):
+        inside[n] = inside[page.parents[n]]
+    first, last = picked.index(True), len(picked) - 1 - picked[::-1].index(True)
+    return [inside[line.block] and (first < n < last or not menu[line.block]) for n, line in enumerate(page.lines)]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; empty if there are none.
 
     An article or main element is content as a whole when any of its lines is
-    selected, so its short lines stay. Outside of such elements each line counts.
+    selected, so its short lines stay. Without such elements that holds for the
+    element around all selected lines.
     """
     page = PageLines()
     page.feed(html or "")
@@ -142,7 +195,7 @@ def main_text(html: str | None) -> str:
     regions = {line.region for line, content in zip(lines, chosen, strict=True) if content and line.region}
     if regions:
         return "\n".join(line.text for line in lines if line.region in regions)
-    return "\n".join(line.text for line, content in zip(lines, chosen, strict=True) if content)
+    return "\n".join(line.text for line, content in zip(lines, content_region(page, chosen), strict=True) if content)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -137,6 +137,16 @@ def test_main_text():
     assert main_text(bare).endswith(prose(3, 40)) and not main_text(bare).startswith("a\n")
 
 
+def test_plain_pages_keep_short_paragraphs():
+    texts = ["A title", *(prose(i, 60)[:n] for i, n in enumerate((300, 280, 320, 180, 160, 240)))]
+    article = f"<h1>{texts[0]}</h1>" + "".join(f"<p>{t}</p>" for t in texts[1:])
+    blocks = "".join(f"<div><div>{t}</div></div>" for t in texts)
+    menu, end = "<div><ul><li><a>Home</a><li><a>News</a></ul></div>", "<div><p>Imprint</p></div>"
+    want = [" ".join(t.split()) for t in texts]
+    for page in (article, f"<body>{menu}<div>{article}</div>{end}</body>", f"{menu}<div>{blocks}</div>{end}"):
+        assert main_text(page).split("\n") == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts and labels: every second one has invented swear words."""
     docs = [(i, prose(i, 60) + (" grobbel zwakkie" if i % 2 else "")) for i in range(400)]
