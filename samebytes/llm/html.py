@@ -31,6 +31,11 @@ MARKS = frozenset("""ad ads adsense advert advertisement advertising adverts ale
     comments complementary consent contentinfo cookie cookies disclaimer disqus footer header masthead menu modal nav navbar
     navigation newsletter notice notices notification pagination popup promo promoted promotion related replies respond search share sharing
     sidebar social sponsor sponsored subscribe toolbar widget""".split())
+READERS = frozenset("comment comments disqus replies respond".split())
+# Class names such as no-sidebar and with-sidebar describe a layout, and article-header is the article's own.
+LAYOUT = frozenset("has no with without".split())
+HEADERS = frozenset({"header", "masthead"})
+OWN = frozenset("article content entry h1 h2 h3 h4 h5 h6 post section story".split())
 WORD = re.compile(r"[a-z]+")
 REGIONS = frozenset({"article", "main"})
 REPEATED = frozenset("dd dt li option tr".split())  # end where the next one begins
@@ -44,11 +49,50 @@ class Line(NamedTuple):
     linked: bool  # whether all of its text is in links
 
 
+class LeftOut:
+    """What a marked element holds, apart from elements that are never content."""
+
+    def __init__(self, number: int, readers: bool, in_region: bool) -> None:
+        self.number, self.readers = number, readers
+        self.regions = int(in_region)
+        self.text = self.region_text = self.blocks = self.depth = 0
+        self.main = False
+        self.hidden = ""
+
+    def start(self, tag: str) -> None:
+        if self.hidden:
+            self.depth += tag == self.hidden
+        elif tag in NEVER_CONTENT:
+            self.hidden, self.depth = tag, 1
+        else:
+            self.blocks += tag in BLOCKS
+            self.regions += tag in REGIONS
+            self.main |= tag == "main"
+
+    def end(self, tag: str) -> None:
+        if self.hidden:
+            self.depth -= tag == self.hidden
+            if not self.depth:
+                self.hidden = ""
+        elif tag in REGIONS and self.regions:
+            self.regions -= 1
+
+    def data(self, data: str) -> None:
+        if not self.hidden:
+            size = len(data.strip())
+            self.text += size
+            self.region_text += size if self.regions else 0
+
+
 class PageLines(HTMLParser):
-    """Collects the lines of a page."""
+    """Collects the lines of a page. ``wrappers`` are the numbers of marked elements that stay."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers = wrappers
+        self.number = 0  # of the element, by start tags
+        self.left_out: list[LeftOut] = []
+        self.marked: LeftOut | None = None  # the one that is being left out
         self.parents = [0]  # of each block element; 0 is the page
         self.names = [""]
         self.blocks = [0]  # the open ones
@@ -71,19 +115,27 @@ class PageLines(HTMLParser):
         self.linked = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.number += 1
         if self.skipped == "p" and tag in BLOCKS:
-            self.skipped = ""  # a paragraph ends where the next block begins
+            self.skipped, self.marked = "", None  # a paragraph ends where the next block begins
         if self.skipped:
             self.depth += tag == self.skipped
+            if self.marked:
+                self.marked.start(tag)
             return
         if tag in BLOCKS or tag in NEVER_CONTENT:
             self.end_line()
         elif tag in SPACES:
             self.words.append(" ")
         self.tags += 1
-        if tag in NEVER_CONTENT or (tag == "header" and len(self.regions) == 1) or (attrs and self.marked(tag, attrs)):
+        in_region = len(self.regions) > 1
+        marks = self.marks(tag, attrs, in_region) if attrs and self.number not in self.wrappers else None
+        if tag in NEVER_CONTENT or (tag == "header" and not in_region) or marks:
             if tag not in EMPTY:
                 self.skipped, self.depth = tag, 1
+                if marks and "hidden" not in marks and tag not in NEVER_CONTENT:
+                    self.marked = LeftOut(self.number, not READERS.isdisjoint(marks), in_region)
+                    self.left_out.append(self.marked)
             return
         if tag in REGIONS:
             self.made += 1
@@ -99,17 +151,38 @@ class PageLines(HTMLParser):
             self.blocks.append(len(self.names) - 1)
 
     @staticmethod
-    def marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def marks(tag: str, attrs: list[tuple[str, str | None]], in_region: bool) -> set[str]:
+        """The words that mark an element as no part of the article."""
+        found: set[str] = set()
         if tag in ("html", "body", "article", "main"):
-            return False
-        return any(name == "hidden" or name in ("class", "id", "role") and not MARKS.isdisjoint(WORD.findall((value or "").lower()))
-                   for name, value in attrs)
+            return found
+        for name, value in attrs:
+            if name == "hidden":
+                found.add(name)
+            elif name in ("class", "id", "role"):
+                for own in (value or "").lower().split():
+                    words = WORD.findall(own)
+                    marks = MARKS.intersection(words)
+                    if marks and words[0] not in LAYOUT and not (
+                            marks <= HEADERS and (in_region or tag in OWN or not OWN.isdisjoint(words))):
+                        found |= marks
+        return found
+
+    def new_wrappers(self) -> set[int]:
+        """Elements that were left out though they hold the main element, or most of the text
+        or of the articles: their marks describe the layout around these."""
+        text = sum(len(line.text) for line in self.lines) + sum(x.text for x in self.left_out)
+        in_regions = sum(len(line.text) for line in self.lines if line.region) + sum(x.region_text for x in self.left_out)
+        return {x.number for x in self.left_out if x.main or (
+            x.blocks and not x.readers and (2 * x.text > text or 2 * x.region_text > in_regions))}
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
             self.depth -= tag == self.skipped
             if not self.depth:
-                self.skipped = ""
+                self.skipped, self.marked = "", None
+            elif self.marked:
+                self.marked.end(tag)
             return
         self.tags += 1
         if tag == "a":
@@ -126,6 +199,8 @@ class PageLines(HTMLParser):
         if not self.skipped:
             self.words.append(data)
             self.linked &= self.in_link or data.isspace()
+        elif self.marked:
+            self.marked.data(data)
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -174,6 +249,20 @@ def content_region(page: PageLines, chosen: np.ndarray) -> list[bool]:
     return [inside[line.block] and (first < n < last or not menu[line.block]) for n, line in enumerate(page.lines)]
 
 
+def read_page(html: str) -> PageLines:
+    """The page with all wrappers of its text, which can lie inside each other."""
+    wrappers: frozenset[int] = frozenset()
+    while True:
+        page = PageLines(wrappers)
+        page.feed(html)
+        page.close()
+        page.end_line()
+        new = page.new_wrappers() if page.left_out else None
+        if not new:
+            return page
+        wrappers |= new
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; empty if there are none.
 
@@ -181,10 +270,7 @@ def main_text(html: str | None) -> str:
     selected, so its short lines stay. Without such elements that holds for the
     element around all selected lines.
     """
-    page = PageLines()
-    page.feed(html or "")
-    page.close()
-    page.end_line()
+    page = read_page(html or "")
     lines = page.lines
     if not lines:
         return ""

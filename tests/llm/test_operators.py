@@ -147,6 +147,16 @@ def test_plain_pages_keep_short_paragraphs():
         assert main_text(page).split("\n") == want
 
 
+def test_marked_wrappers_keep_their_article():
+    article = f"<h1 class='article-header'>Title</h1><p>{prose(1, 50)}</p><p>Short.</p><div class='ad'><p>Buy</p></div>"
+    want = f"Title\n{prose(1, 50)}\nShort."
+    side = "<div class='sidebar'><ul><li>More</li></ul></div><div class='comments'><p>Nice!</p></div>"
+    for wrapper in ("class='content with-sidebar'", "id='page' class='no-sidebar'", "class='sidebar-layout'"):
+        for inner in (article, f"<article>{article}</article>", f"<div class='widget-page'><main>{article}</main></div>"):
+            assert main_text(f"<body><div {wrapper}>{inner}{side}</div></body>") == want
+    assert main_text("<div class='ad'>Buy</div>") == ""
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts and labels: every second one has invented swear words."""
     docs = [(i, prose(i, 60) + (" grobbel zwakkie" if i % 2 else "")) for i in range(400)]
