@@ -2,8 +2,7 @@
 
 ``list_directory`` lists folders on the executors, one class folder a task's
 unit of work, and returns every file, also empty, hidden and underscored ones.
-The watched stream reads through ``binaryFile``, which skips empty files and
-names starting with '_' or '.'.
+The watched stream lists the same way.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ def check_root(spark: SparkSession, root: str) -> None:
         raise FileNotFoundError(f"dataset root is not a folder: {root}")
 
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
 def _as_store(raw: DataFrame, with_content: bool) -> DataFrame:
     path = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
     cols = [path.alias("path"), F.col("modificationTime").alias("modification_time"),
@@ -89,14 +85,20 @@ def scan_directory(spark: SparkSession, root: str, with_content: bool = True) ->
     return _as_store(raw, with_content)
 
 
-def watch_directory(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files landing below ``root`` as a stream of store rows (content included)."""
-    check_root(spark, root)
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_store(reader.load(root), True)
+def watch_directory(spark: SparkSession, root: str) -> DataFrame:
+    """path, length and content_hash of the files in the class folders of ``root`` and in
+    ``root`` itself, as a stream: each file once, when it is first listed.
+
+    Every trigger lists the folders anew, and the stream's state holds the paths already
+    seen. A file that cannot be read has a null content_hash.
+    """
+    root = local_root(root)
+    check_root(spark, f"file://{root}")
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    top = _entries(ticks.select(F.lit(root).alias("path")))
+    inside = _entries(top.where("is_folder").repartition("path"))
+    new = top.unionByName(inside).where("not is_folder").dropDuplicates(["path"])
+    return hash_files(new.select("path", F.col("length").alias("size"))).select("path", F.col("size").alias("length"), "content_hash")
 
 
 def file_sizes(paths: DataFrame, mount: str = "/") -> DataFrame:

@@ -87,9 +87,9 @@ def _with_persisted(fn):
 # ---------------------------------------------------------------- detection
 
 def _group_updates(files: DataFrame, root: str, suffixes: Sequence[str]) -> DataFrame:
-    readable = listed_files(files, root, suffixes).where(F.col("content").isNotNull())
-    hashed = readable.select("path", "size", content_digest("content").alias("content_hash"))
-    return hashed.groupBy("size", "content_hash").agg(F.collect_set("path").alias("members"))
+    digest = F.col("content_hash") if "content_hash" in files.columns else content_digest("content")
+    hashed = listed_files(files, root, suffixes).select("path", "size", digest.alias("content_hash"))
+    return hashed.where(F.col("content_hash").isNotNull()).groupBy("size", "content_hash").agg(F.collect_set("path").alias("members"))
 
 
 def _revisions(batch: DataFrame) -> DataFrame:
@@ -106,6 +106,8 @@ def _group_sink(out_dir: str, also: Callable[[DataFrame, int], None] | None = No
     table = groups_table(out_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():  # a watched folder without new files
+            return
         rows = _revisions(batch)
         table.merge(rows, replace_by_key(["size", "content_hash"]), cut_incoming=False)
         _write_batch(rows, f"{out_dir}/revisions", batch_id)

@@ -145,3 +145,19 @@ def test_summary_is_published_after_the_delay_with_running_queries(spark):
     jobs.publish_summary_after(spark, [Running()] * 4, out, 1.0, "run", started)
     assert time.monotonic() - started >= 1.0
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/summary_channel").count() == 1
+
+
+def test_watched_folder_plans_empty_and_hidden_files(spark):
+    from samebytes.session import fresh_dir
+    from samebytes.sources.directory import watch_directory
+    from samebytes.streaming import jobs
+    root, out = tempfile.mkdtemp(prefix="watched-"), fresh_dir(spark, "watched_plan")
+    stages = jobs.stream_removal_plan(watch_directory(spark, root), out, root=root)
+    for landing in ({"cat/a.jpg": b"SAME", "cat/_b.jpg": b"SAME", "cat/e.jpg": b""}, {"_dog/.c.jpg": b"SAME", "cat/f.jpg": b""}, {}):
+        for rel, data in landing.items():
+            os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+            with open(os.path.join(root, rel), "wb") as fh:
+                fh.write(data)
+        jobs.run_stages(stages)
+    plan = {r["path"][len(root) + 1:]: r["action"] for r in jobs.read_plan(spark, out).collect()}
+    assert plan == {"cat/a.jpg": "remove", "cat/_b.jpg": "remove", "_dog/.c.jpg": "remove", "cat/e.jpg": "keep", "cat/f.jpg": "remove"}
