@@ -35,6 +35,7 @@ PAIRED = 120
 ENTRIES = {"key": "<u8", "sig": "<i8", "size": "<u4", "common": "<u1"}
 TOP = np.uint64(1 << 63)
 SKETCH = 1024  # bits of the smallest sketch
+FIRST_GROUPS = 8  # groups of a document that tell whether two members met before
 
 
 def signature(shingles: np.ndarray) -> int:
@@ -200,34 +201,39 @@ def near_in_groups(members: DataFrame, classes: DataFrame, percent: int, block:
     """The pairs (a, b) of members of one group that are not connected yet and that their
     sketches don't rule out.
 
-    Sketches are compared inside the tasks, so only the pairs that pass become rows.
-    Groups of more than ``block`` members are split, and each pair of parts is a task's work.
+    Sketches are compared inside the tasks, so only the pairs that pass become rows. Near copies
+    meet in many groups; a pair is left to the first of them as far as the first groups of its
+    members tell. Groups of more than ``block`` members are split, and each pair of parts is a task's work.
     """
     split = members.groupBy("gid").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"), F.min("component").alias("low"),
                                        F.max("component").alias("high")).where("low <> high").select("gid", "parts")
     own = F.pmod(F.xxhash64("sig"), "parts")
-    placed = (members.select("gid", "sig", "component").join(split, "gid")
+    members = members.select("gid", "sig", "component").join(split, "gid")
+    first = members.groupBy("sig").agg(F.slice(F.sort_array(F.collect_list("gid")), 1, FIRST_GROUPS).alias("first"))
+    placed = (members
               .select("gid", "sig", "component", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
               .select("gid", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "sig", "component")
-              .join(classes.select("sig", "n_shingles", "sketch"), "sig"))
+              .join(classes.select("sig", "n_shingles", "sketch").join(first, "sig"), "sig"))
 
-    def pairs_of(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+    def pairs_of(gid: int, rows: list[tuple]) -> Iterator[tuple[int, int]]:
         by_width: dict[int, list[tuple]] = {}
         for row in rows:
             by_width.setdefault(len(row[3]), []).append(row)
         for width, left in by_width.items():
             right = left + by_width.get(2 * width, [])
+            earlier = [{g for g in r[4] if g < gid} for r in right]
             bits = np.array([r[3] if len(r[3]) == width else r[3][:width] ^ r[3][width:] for r in right]).view(np.uint64)
             sig, component, size = (np.array([r[c] for r in right]) for c in range(3))
             for n in range(len(left)):
                 most = (size[n + 1:] + size[n]) * (100 - percent)
                 differ = np.bitwise_count(bits[n + 1:] ^ bits[n]).sum(1, dtype=np.int64) * (100 + percent)
-                for other in sig[n + 1:][(differ <= most) & (component[n + 1:] != component[n])].tolist():
-                    yield min(int(sig[n]), other), max(int(sig[n]), other)
+                for m in (n + 1 + np.flatnonzero((differ <= most) & (component[n + 1:] != component[n]))).tolist():
+                    if earlier[n].isdisjoint(earlier[m]):
+                        yield min(int(sig[n]), int(sig[m])), max(int(sig[n]), int(sig[m]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        current, found = None, set()
+        current, found = (None,), set()
 
         def out() -> pa.RecordBatch:
             columns = list(zip(*found, strict=True)) or [(), ()]
@@ -237,20 +243,21 @@ def near_in_groups(members: DataFrame, classes: DataFrame, percent: int, block:
             keys = zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True)
             sketches = batch.column(6)
             flat, ends = sketches.flatten().to_numpy(), np.cumsum(sketches.value_lengths().to_numpy())
-            values = zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)), np.split(flat, ends[:-1]), strict=True)
+            values = zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)), np.split(flat, ends[:-1]),
+                         batch.column(7).to_pylist(), strict=True)
             for key, value in zip(keys, values, strict=True):
                 if key != current:
-                    found.update(pairs_of(held))
+                    found.update(pairs_of(current[0], held))
                     held, current = [], key
                     if len(found) > 100_000:
                         yield out()
                         found = set()
                 held.append(value)
-        found.update(pairs_of(held))
+        found.update(pairs_of(current[0], held))
         yield out()
 
     return (placed.repartition("gid", "i", "j").sortWithinPartitions("gid", "i", "j")
-            .select("gid", "i", "j", "sig", "component", "n_shingles", "sketch").mapInArrow(compare, "a long, b long").distinct())
+            .select("gid", "i", "j", "sig", "component", "n_shingles", "sketch", "first").mapInArrow(compare, "a long, b long").distinct())
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
