@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samebytes.llm.chat import conversation_digests, format_turns, text_part
+from samebytes.llm.clusters import clustered
 from samebytes.llm.contamination import contaminated
 from samebytes.llm.html import extract_text
 from samebytes.llm.jaccard import similar_documents
 from samebytes.llm.lines import without_repeated_units
 from samebytes.llm.packing import pack_documents
+from samebytes.llm.periods import periodic_runs
 from samebytes.llm.rows import documents
 from samebytes.llm.suffixes import without_repeats
 from samebytes.llm.tokens import count_tokens
@@ -82,3 +84,20 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_documents(table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors of 64 components in 16 clusters, with how tight each cluster is."""
+    return clustered(table(spark, data_dir, "embeddings"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many repetitive runs each document (doc_id, text) has, the longest of them, and digests of
+    all runs and of the text that is left when each run keeps its first period."""
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    found = periodic_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
