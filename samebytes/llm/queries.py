@@ -13,6 +13,7 @@ from samebytes.llm.contamination import contaminated
 from samebytes.llm.html import extract_text
 from samebytes.llm.jaccard import similar_documents
 from samebytes.llm.lines import without_repeated_units
+from samebytes.llm.minhash import near_copies
 from samebytes.llm.packing import pack_documents
 from samebytes.llm.periods import periodic_runs
 from samebytes.llm.rows import documents
@@ -101,3 +102,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
         (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs, and which document of each is kept."""
+    found = near_copies(documents(table(spark, data_dir, "documents")), words=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "n_copies")

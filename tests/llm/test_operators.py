@@ -19,6 +19,7 @@ from samebytes.llm.contamination import contaminated
 from samebytes.llm.html import main_text
 from samebytes.llm.jaccard import similar_documents
 from samebytes.llm.lines import without_repeated_units
+from samebytes.llm.minhash import near_copies
 from samebytes.llm.packing import pack_documents, plan_places
 from samebytes.llm.queries import chat_digests, vocabulary
 from samebytes.llm.rows import documents
@@ -50,25 +51,43 @@ def in_order(corpus):
     return sorted(((r.doc_id, r.text) for r in corpus.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
 
 
-def shingles(text):
+def shingles(text, n):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
+    return frozenset(tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-def test_similar_documents(corpus):
-    rows = [(i, shingles(t)) for i, t in in_order(corpus)]
+def linked(rows, words, percent):
+    """(doc_id, n_shingles, component_id) by a comparison of all pairs."""
+    rows = [(i, shingles(t, words)) for i, t in rows]
     group = list(range(len(rows)))
-    for _ in rows:
-        for a, (_, x) in enumerate(rows):
-            for b, (_, y) in enumerate(rows):
-                if x and 100 * len(x & y) >= 75 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+    for a, (_, x) in enumerate(rows):
+        for b, (_, y) in enumerate(rows[:a]):
+            if group[a] != group[b] and x and 100 * len(x & y) >= percent * len(x | y):
+                group = [group[b] if g == group[a] else g for g in group]
     ids = collections.defaultdict(list)
     for g, (i, _) in zip(group, rows, strict=True):
         ids[g].append(i)
-    want = [(i, len(s), min((x for x in ids[g] if x is not None), default=None)) for g, (i, s) in zip(group, rows, strict=True)]
-    found = [(r.doc_id, r.n_shingles, r.component_id) for r in similar_documents(documents(corpus)).collect()]
-    assert collections.Counter(found) == collections.Counter(want)
+    return collections.Counter((i, len(s), min((x for x in ids[g] if x is not None), default=None))
+                               for g, (i, s) in zip(group, rows, strict=True))
+
+
+@pytest.mark.parametrize(("find", "words", "percent"), [(similar_documents, 5, 75), (near_copies, 2, 80), (near_copies, 5, 75)])
+def test_similar_documents(corpus, find, words, percent):
+    found = [(r.doc_id, r.n_shingles, r.component_id) for r in find(documents(corpus), words, percent).collect()]
+    assert collections.Counter(found) == linked(in_order(corpus), words, percent)
+
+
+def test_many_near_copies_and_common_phrases(spark):
+    """Made-up texts: chains of edited copies, and short texts around one shared passage."""
+    pick, passage, rows = random.Random(8), prose(50, 25), []
+    for i in range(260):
+        words = (prose(i % 5 + 60, 90) if i % 2 else f"{passage} {prose(i, 12)}").split()
+        for _ in range(pick.randrange(12)):
+            words[pick.randrange(len(words))] = f"edit{pick.randrange(30)}"
+        rows.append((i, " ".join(words)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = collections.Counter((r.doc_id, r.n_shingles, r.component_id) for r in near_copies(documents(frame), 2, 80).collect())
+    assert found == linked(rows, 2, 80)
 
 
 def test_near_copies_that_their_leader_resembles_neither_of(spark):
@@ -254,6 +273,6 @@ def test_places_hold_every_document():
 
 def test_empty_tables(spark):
     none = documents(spark.createDataFrame([], "doc_id long, text string"))
-    for made in (similar_documents(none), without_repeats(none), without_repeated_units(none),
+    for made in (similar_documents(none), near_copies(none), without_repeats(none), without_repeated_units(none),
                  count_tokens(none, vocabulary("byte_bpe_50k.json")), pack_documents(none, vocabulary("word_bpe_49k.json"))):
         assert made.count() == 0
