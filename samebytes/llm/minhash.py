@@ -2,7 +2,7 @@
 
 The sketch of a document holds the smallest hashes of its word shingles. An inverted list for
 each hash tells which sketches overlap. Similar documents have a large part of their sketches in
-common, so a document need only stand in the lists of its rarest hashes. The smallest hashes
+common, so a document need only stand in its shortest lists. The smallest hashes
 of two sketches together estimate how similar the documents are; pairs that may be similar
 enough are confirmed on their whole sets of shingles.
 """
@@ -17,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samebytes.llm.groups import ENTRIES, describe, distinct_sets, frequent_shingles, linked_documents, meeting
-from samebytes.llm.rows import pack, packed_schema, partitions_of
+from samebytes.llm.groups import ENTRIES, describe, distinct_sets, linked_documents, meeting
+from samebytes.llm.rows import by_bucket, pack, packed_schema, partitions_of, unpack
 from samebytes.llm.shingles import mixed
 from samebytes.session import materialize
 
+# One hash of one sketch: its list, the document's set with its size, and how many hashes the sketch has.
+LISTED = {"key": "<u8", "sig": "<i8", "size": "<u4", "kept": "<u2"}
+SHARED = LISTED | {"length": "<u4"}
+
 
 def least_common(kept: int, percent: int, missed: float = 1e-6) -> int:
     """How many of the ``kept`` smallest hashes of both sets a similar pair has in common,
@@ -34,33 +38,50 @@ def least_common(kept: int, percent: int, missed: float = 1e-6) -> int:
     return kept
 
 
-def listed_hashes(least: np.ndarray, frequent: np.ndarray, counts: np.ndarray, common: int, percent: int) -> tuple[np.ndarray, int]:
-    """The rarest hashes of a sketch, one of which it shares with the sketch of any similar
-    document, and how many of its hashes are frequent, from 0 to 255."""
-    count = np.zeros(len(least), np.int64)
-    if len(frequent):
-        at = np.searchsorted(frequent, least).clip(max=len(frequent) - 1)
-        count = np.where(frequent[at] == least, counts[at], 0)
-    shared = min(common, -(-len(least) * percent // 100))
-    order = np.lexsort((least, count))
-    return least[order[:len(least) - shared + 1]], 255 * int((count > 0).sum()) // max(1, len(least))
+def shortest_lists(entries: dict[str, np.ndarray], common: int, percent: int) -> np.ndarray:
+    """Which entries name a list that a document has to stand in, to meet every similar one.
+
+    ``entries`` (``SHARED``) are sorted by sig, then by the length of the list. Lists of one
+    document aren't among them, but count as its shortest ones.
+    """
+    sig, kept = entries["sig"], entries["kept"].astype(np.int64)
+    place = np.arange(len(sig))
+    first = np.maximum.accumulate(np.where(np.append(True, sig[1:] != sig[:-1])[:len(sig)], place, 0))
+    alone = kept - np.bincount(first, minlength=len(sig))[first]
+    return place - first < kept - np.minimum(common, -(-kept * percent // 100)) + 1 - alone
 
 
-def overlapping(classes: DataFrame, frequent: tuple[np.ndarray, np.ndarray], common: int, percent: int, buckets: int) -> DataFrame:
-    """(gid, sig, size, common): the sets that stand in one inverted list, as groups of two or more."""
-    hashes, counts = frequent
-    shared = classes.sparkSession.sparkContext.broadcast(((hashes >> np.uint64(1)).astype(np.int64), counts))
+def overlapping(classes: DataFrame, common: int, percent: int, buckets: int) -> DataFrame:
+    """(gid, sig, size, common): the sets that stand in one inverted list, as groups of two or more.
 
+    All hashes of the sketches are listed once to learn the lengths of the lists. Each
+    document then stands in its shortest lists only.
+    """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                found = [listed_hashes(np.array(v, np.int64), *shared.value, common, percent) for v in batch.column(2).to_pylist()]
-                each, keys = [len(k) for k, _ in found], np.concatenate([k for k, _ in found]).view(np.uint64)
-                sig, size = (batch.column(c).to_numpy() for c in (0, 1))
-                yield pack({"key": keys, "sig": np.repeat(sig.astype("<i8"), each), "size": np.repeat(size.astype("<u4"), each),
-                            "common": np.repeat(np.array([c for _, c in found], "<u1"), each)}, mixed(keys), buckets)
-
-    return meeting(classes.select("sig", "n_shingles", "least").mapInArrow(index, packed_schema(ENTRIES)), buckets)
+            least, each = batch.column(2).flatten().to_numpy().view(np.uint64), batch.column(2).value_lengths().to_numpy()
+            yield pack({"key": least, **{name: np.repeat(batch.column(c).to_numpy().astype(LISTED[name]), each) for c, name in enumerate(("sig", "size"))},
+                        "kept": np.repeat(each.astype("<u2"), each)}, mixed(least), buckets)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, a in unpack(batches, LISTED):
+            _, of, length = np.unique(a["key"], return_inverse=True, return_counts=True)
+            shared = length[of] > 1
+            a = {name: values[shared] for name, values in a.items()} | {"length": length[of][shared].astype("<u4")}
+            yield pack({name: a[name] for name in SHARED}, mixed(a["sig"].view(np.uint64)), buckets)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, a in unpack(batches, SHARED):
+            order = np.lexsort((a["key"], a["length"], a["sig"]))
+            a = {name: values[order] for name, values in a.items()}
+            _, of, lists = np.unique(a["sig"], return_inverse=True, return_counts=True)
+            a["common"] = (255 * lists[of] // a["kept"]).astype("<u1")
+            chosen = shortest_lists(a, common, percent)
+            yield pack({name: a[name][chosen] for name in ENTRIES}, mixed(a["key"][chosen]), buckets)
+
+    listed = classes.select("sig", "n_shingles", "least").mapInArrow(index, packed_schema(LISTED))
+    shared = by_bucket(listed, buckets).mapInArrow(measure, packed_schema(SHARED))
+    return meeting(by_bucket(shared, buckets).mapInArrow(choose, packed_schema(ENTRIES)), buckets)
 
 
 def likely_similar(pairs: DataFrame, classes: DataFrame, kept: int, common: int, percent: int) -> DataFrame:
@@ -88,7 +109,6 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 75, kept: int =
     common = least_common(kept, percent)
     described = materialize(describe(docs, words, kept))
     classes = materialize(distinct_sets(described))
-    frequent = frequent_shingles(described, classes.count())
-    groups = materialize(overlapping(classes, frequent, common, percent, 2 * partitions_of(docs)))
+    groups = materialize(overlapping(classes, common, percent, 2 * partitions_of(docs)))
     return linked_documents(described, classes, groups, docs, words, percent,
                             lambda pairs: likely_similar(pairs, classes, kept, common, percent))
