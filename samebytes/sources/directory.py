@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samebytes.session import materialize
+from samebytes.streaming.state import files_of_shared_size
 
 
 def check_root(spark: SparkSession, root: str) -> None:
@@ -87,7 +88,8 @@ def scan_directory(spark: SparkSession, root: str, with_content: bool = True) ->
 
 def watch_directory(spark: SparkSession, root: str) -> DataFrame:
     """path, length and content_hash of the files in the class folders of ``root`` and in
-    ``root`` itself, as a stream: each file once, when it is first listed.
+    ``root`` itself that share their size with another one, as a stream: each file once.
+    A file is opened when a second one of its size has arrived, never before.
 
     Every trigger lists the folders anew, and the stream's state holds the paths already
     seen. A file that cannot be read has a null content_hash.
@@ -98,7 +100,8 @@ def watch_directory(spark: SparkSession, root: str) -> DataFrame:
     top = _entries(ticks.select(F.lit(root).alias("path")))
     inside = _entries(top.where("is_folder").repartition("path"))
     new = top.unionByName(inside).where("not is_folder").dropDuplicates(["path"])
-    return hash_files(new.select("path", F.col("length").alias("size"))).select("path", F.col("size").alias("length"), "content_hash")
+    shared = files_of_shared_size(new.select("path", F.col("length").alias("size")))
+    return hash_files(shared).select("path", F.col("size").alias("length"), "content_hash")
 
 
 def file_sizes(paths: DataFrame, mount: str = "/") -> DataFrame:

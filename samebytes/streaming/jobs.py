@@ -4,15 +4,16 @@ Every job is a set of *stages*; each stage is one streaming query. A stage
 that feeds another writes its output to a folder the next stage reads as a
 file stream, the way the channels connect the detection and removal steps:
 
-* detection: listed files -> streaming ``collect_set`` per (size, digest) in
-  update mode -> group table (upsert by key) and group revisions;
-* removal: group revisions -> marked paths -> ``dropDuplicates(path)`` ->
-  running count. A group only grows and keeps its smallest path, so a path
-  once marked stays marked, and the count of distinct marked paths never
-  decreases and survives redelivery.
-
-Sinks are ``foreachBatch`` functions that replace rows by key or overwrite a
-``batch=<id>`` folder, so re-running a micro-batch after a failure gives the
+* detection: listed files -> counts per (size, digest) in stream state -> a log
+  of changes, one row for each group that a micro-batch changes
+  (``streaming.state``). Groups, the removal plan and totals are read from the log;
+* removal: new marks of each change -> running count. A group only grows and keeps
+  its smallest path, so a path once marked stays marked and the count never
+  decreases. Groups of the group channel can overlap; there marked paths
+  are told apart by ``dropDuplicates(path)``.
+
+Sinks are ``foreachBatch`` functions that overwrite a ``batch=<id>`` folder or
+replace rows by key, so re-running a micro-batch after a failure gives the
 same tables.
 """
 
@@ -28,15 +29,18 @@ from pyspark.sql.streaming import StreamingQuery
 from samebytes.config import DEFAULT_ROOT, DEFAULT_SUFFIXES, SUMMARY_TOPIC
 from samebytes.functions.announcements import parse_announcements
 from samebytes.functions.codecs import content_digest, utf8_text
-from samebytes.functions.paths import folder_label, label_below
+from samebytes.functions.paths import folder_label
 from samebytes.operators import feeds as FD
 from samebytes.operators.listing import listed_files
 from samebytes.operators.manifest import store_index
-from samebytes.operators.policy import KEEP, REMOVE, path_labels, verdict_of
+from samebytes.operators.policy import KEEP, REMOVE, verdict_of
+from samebytes.operators.skew import join_group_stats
 from samebytes.operators.tables import BUCKET, KeyedTable, replace_by_key
 from samebytes.plans.publishing import publish_summary
+from samebytes.session import materialize
 from samebytes.sources.tables import MESSAGE_ID
-from samebytes.streaming.sources import announced_stream, records_stream, revisions_stream
+from samebytes.streaming.sources import announced_stream, changes_stream, records_stream, revisions_stream
+from samebytes.streaming.state import CHANGE, group_changes
 
 Stage = Callable[[], StreamingQuery]
 AVAILABLE_NOW = {"availableNow": True}
@@ -86,171 +90,132 @@ def _with_persisted(fn):
 
 # ---------------------------------------------------------------- detection
 
-def _group_updates(files: DataFrame, root: str, suffixes: Sequence[str]) -> DataFrame:
-    digest = F.col("content_hash") if "content_hash" in files.columns else content_digest("content")
-    hashed = listed_files(files, root, suffixes).select("path", "size", digest.alias("content_hash"))
-    return hashed.where(F.col("content_hash").isNotNull()).groupBy("size", "content_hash").agg(F.collect_set("path").alias("members"))
-
-
-def _revisions(batch: DataFrame) -> DataFrame:
-    return (batch.select("size", "content_hash", F.array_sort("members").alias("paths"),
-                         F.size("members").cast("bigint").alias("n_files"))
-            .where(F.col("n_files") > 1))
-
-
-def groups_table(out_dir: str) -> KeyedTable:
-    return KeyedTable(f"{out_dir}/groups", ["size", "content_hash"], bucket_keys=["content_hash"])
+GROUP = ["size", "content_hash"]
 
 
-def _group_sink(out_dir: str, also: Callable[[DataFrame, int], None] | None = None):
-    table = groups_table(out_dir)
-
+def _change_sink(folder: str, also: Callable[[DataFrame, int], None] | None = None):
+    """Append the changes of a micro-batch; a micro-batch that is run again replaces its own."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():  # a watched folder without new files
             return
-        rows = _revisions(batch)
-        table.merge(rows, replace_by_key(["size", "content_hash"]), cut_incoming=False)
-        _write_batch(rows, f"{out_dir}/revisions", batch_id)
+        _write_batch(batch, folder, batch_id)
         if also is not None:
-            also(rows, batch_id)
+            also(batch, batch_id)
     return _with_persisted(sink)
 
 
-def detection_stage(files: DataFrame, out_dir: str, root: str = DEFAULT_ROOT,
-                    suffixes: Sequence[str] = DEFAULT_SUFFIXES, trigger: dict | None = None,
-                    also: Callable[[DataFrame, int], None] | None = None) -> Stage:
-    """Duplicate groups over all history from a stream of store rows."""
-    _ensure_folder(files.sparkSession, f"{out_dir}/revisions")
-    return lambda: _start(_group_updates(files, root, suffixes), f"{out_dir}/checkpoints/detect",
-                          _group_sink(out_dir, also), trigger=trigger)
+def _hashed_files(files: DataFrame, root: str, suffixes: Sequence[str]) -> DataFrame:
+    digest = F.col("content_hash") if "content_hash" in files.columns else content_digest("content")
+    hashed = listed_files(files, root, suffixes).select("path", "label", "size", digest.alias("content_hash"))
+    return hashed.where(F.col("content_hash").isNotNull())
 
 
 def stream_duplicate_groups(files: DataFrame, out_dir: str, trigger: dict | None = None,
                             root: str = DEFAULT_ROOT,
                             suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> list[Stage]:
-    return [detection_stage(files, out_dir, root, suffixes, trigger=trigger)]
+    """Duplicate groups over all history, as a log of changes: a micro-batch writes a row for
+    each group that it changes and touches nothing that was written before.
 
+    ``files`` may be store rows arriving as Parquet or files landing in a
+    watched dataset folder (``sources.directory.watch_directory``)."""
+    _ensure_folder(files.sparkSession, f"{out_dir}/changes")
+    return [lambda: _start(group_changes(_hashed_files(files, root, suffixes), GROUP), f"{out_dir}/checkpoints/detect",
+                           _change_sink(f"{out_dir}/changes"), mode="append", trigger=trigger)]
 
-def read_groups(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = groups_table(out_dir)
-    if not table.exists():
-        return spark.createDataFrame([], "size bigint, content_hash string, paths array<string>, n_files bigint")
-    return table.read().select("size", "content_hash", "paths", "n_files")
 
+def _changes(spark: SparkSession, folder: str, keys: str) -> DataFrame:
+    return spark.read.schema(f"{keys}, {CHANGE}").option("recursiveFileLookup", "true").parquet(folder)
 
-# ------------------------------------------------------------- size buckets
 
-def stream_size_buckets(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
-    """Shared-size buckets, each re-emitted in every micro-batch that changes it."""
-    table = KeyedTable(f"{out_dir}/buckets", ["size"])
-    updates = (listed_files(files).select("path", "size").groupBy("size")
-               .agg(F.collect_set("path").alias("members")))
+def _collected(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group with all files that ever joined it."""
+    return (changes.select(*keys, F.explode("added").alias("path")).groupBy(*keys)
+            .agg(F.array_sort(F.collect_list("path")).alias("paths"), F.count(F.lit(1)).alias("n_files")))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select("size", F.array_sort("members").alias("paths"),
-                             F.size("members").cast("bigint").alias("n_files"))
-                .where(F.col("n_files") > 1))
-        table.merge(rows, replace_by_key(["size"]), cut_incoming=False)
-    return [lambda: _start(updates, f"{out_dir}/checkpoints/buckets", _with_persisted(sink), trigger=trigger)]
 
+def read_groups(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _collected(_changes(spark, f"{out_dir}/changes", "size bigint, content_hash string"), GROUP)
 
-def read_size_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = KeyedTable(f"{out_dir}/buckets", ["size"])
-    if not table.exists():
-        return spark.createDataFrame([], "size bigint, paths array<string>, n_files bigint")
-    return table.read().select("size", "paths", "n_files")
 
+# ------------------------------------------------------------- size buckets
 
-# ------------------------------------------------------------ removal plan
+def stream_size_buckets(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
+    """Shared-size buckets, each reported in every micro-batch that changes it."""
+    _ensure_folder(files.sparkSession, f"{out_dir}/buckets")
+    return [lambda: _start(group_changes(listed_files(files), ["size"]), f"{out_dir}/checkpoints/buckets",
+                           _change_sink(f"{out_dir}/buckets"), mode="append", trigger=trigger)]
 
-def _plan_rows(revisions: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    n_labels = F.size(path_labels(F.col("paths")))
-    exploded = revisions.select("size", "paths", n_labels.alias("n_labels"),
-                                F.array_min("paths").alias("keeper"), F.explode("paths").alias("path"))
-    action = F.when((F.col("n_labels") == 1) & (F.col("path") == F.col("keeper")), F.lit(KEEP)) \
-        .otherwise(F.lit(REMOVE))
-    return exploded.select("size", "path", label_below("path", root).alias("label"),
-                           verdict_of(F.col("n_labels")).alias("verdict"), action.alias("action"))
 
+def read_size_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _collected(_changes(spark, f"{out_dir}/buckets", "size bigint"), ["size"])
 
-def stream_removal_plan(files: DataFrame, out_dir: str, trigger: dict | None = None,
-                        root: str = DEFAULT_ROOT,
-                        suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> list[Stage]:
-    """The plan table, upserted by path for every group that changes.
 
-    ``files`` may be store rows arriving as Parquet or files landing in a
-    watched dataset folder (``sources.directory.watch_directory``)."""
-    plan = KeyedTable(f"{out_dir}/plan", ["path"])
+# ------------------------------------------------------------ removal plan
 
-    def also(rows: DataFrame, batch_id: int) -> None:
-        plan.merge(_plan_rows(rows, root), replace_by_key(["path"]), cut_incoming=False)
-    return [detection_stage(files, out_dir, root, suffixes, trigger=trigger, also=also)]
+stream_removal_plan = stream_duplicate_groups
 
 
 def read_plan(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = KeyedTable(f"{out_dir}/plan", ["path"])
-    if not table.exists():
-        return spark.createDataFrame([], "size bigint, path string, label string, verdict string, action string")
-    return table.read().select("size", "path", "label", "verdict", "action")
+    """The plan as of the last micro-batch: every member of a group with its group's last status.
+    A group only grows, so that is the one with most files."""
+    changes = _changes(spark, f"{out_dir}/changes", "size bigint, content_hash string")
+    last = materialize(changes.groupBy(*GROUP).agg(F.max(F.struct("n_files", "n_labels", "keeper")).alias("last")).select(*GROUP, "last.*"))
+    members = changes.select(*GROUP, F.explode("added").alias("path"))
+    action = F.when((F.col("n_labels") == 1) & (F.col("path") == F.col("keeper")), F.lit(KEEP)).otherwise(F.lit(REMOVE))
+    return join_group_stats(members, last, GROUP).select(
+        "size", "path", folder_label("path").alias("label"), verdict_of(F.col("n_labels")).alias("verdict"), action.alias("action"))
 
 
 # ------------------------------------------------------------ running totals
 
-def _marked(revisions: DataFrame) -> DataFrame:
-    """Distinct marked paths of a stream of group revisions (array form)."""
-    return FD.marked_paths(revisions)
-
-
-def totals_stage(revisions: DataFrame, out_dir: str, trigger: dict | None = None) -> Stage:
-    """Running count of distinct marked paths, one row per micro-batch."""
-    total = _marked(revisions).agg(F.count(F.lit(1)).alias("n_remove"))
-
+def _total_stage(total: DataFrame, out_dir: str, trigger: dict | None) -> Stage:
+    """Keep a one-row stream (n_remove) as one row per micro-batch."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n_remove"),
                      f"{out_dir}/totals", batch_id)
     return lambda: _start(total, f"{out_dir}/checkpoints/totals", sink, mode="complete", trigger=trigger)
 
 
-def class_counts_stage(revisions: DataFrame, out_dir: str, trigger: dict | None = None) -> Stage:
-    """Running count of distinct marked paths per folder label."""
-    table = KeyedTable(f"{out_dir}/class_counts", ["label"])
-    counts = (_marked(revisions).select(folder_label("path").alias("label"))
-              .groupBy("label").agg(F.count(F.lit(1)).alias("n_remove")))
+def _new_marks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """label and n: how many more of its files the removal policy marks, from the log of changes."""
+    return changes_stream(spark, f"{out_dir}/changes").select(F.explode("marks").alias("mark")).select("mark.*")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, replace_by_key(["label"]), cut_incoming=False)
-    return lambda: _start(counts, f"{out_dir}/checkpoints/class_counts", _with_persisted(sink), trigger=trigger)
+
+def _last_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that the last micro-batch wrote (none before any)."""
+    _ensure_folder(spark, folder)
+    rows = spark.read.schema(f"batch_id bigint, {schema}").option("recursiveFileLookup", "true").parquet(folder)
+    return rows.where(F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0])).drop("batch_id")
 
 
 def read_total(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running total (0 before any micro-batch)."""
-    folder = f"{out_dir}/totals"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath) or not fs.listStatus(hpath):
-        return spark.createDataFrame([(0,)], "n_remove bigint")
-    df = spark.read.option("recursiveFileLookup", "true").parquet(folder)
-    return df.agg(F.coalesce(F.max_by("n_remove", "batch_id"), F.lit(0)).cast("bigint").alias("n_remove"))
+    return (_last_batch(spark, f"{out_dir}/totals", "n_remove bigint")
+            .agg(F.coalesce(F.max("n_remove"), F.lit(0)).cast("bigint").alias("n_remove")))
 
 
 def read_class_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = KeyedTable(f"{out_dir}/class_counts", ["label"])
-    if not table.exists():
-        return spark.createDataFrame([], "label string, n_remove bigint")
-    return table.read().select("label", "n_remove")
+    return _last_batch(spark, f"{out_dir}/class_counts", "label string, n_remove bigint").where("n_remove > 0")
 
 
 def stream_removal_total(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
-    spark = files.sparkSession
-    return [detection_stage(files, out_dir, trigger=trigger),
-            lambda: totals_stage(revisions_stream(spark, f"{out_dir}/revisions"), out_dir, trigger)()]
+    """Running count of marked files. Its state is one number: groups report how many more of
+    their files are marked, and a marked file stays marked."""
+    def total() -> StreamingQuery:
+        marks = _new_marks(files.sparkSession, out_dir).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_remove"))
+        return _total_stage(marks, out_dir, trigger)()
+    return [*stream_duplicate_groups(files, out_dir, trigger), total]
 
 
 def stream_class_removal_counts(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
-    spark = files.sparkSession
-    return [detection_stage(files, out_dir, trigger=trigger),
-            lambda: class_counts_stage(revisions_stream(spark, f"{out_dir}/revisions"), out_dir, trigger)()]
+    """Running count of marked files per folder label, written whole in each micro-batch."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "label", "n_remove"), f"{out_dir}/class_counts", batch_id)
+
+    def counts() -> StreamingQuery:
+        marks = _new_marks(files.sparkSession, out_dir).groupBy("label").agg(F.sum("n").alias("n_remove"))
+        return _start(marks, f"{out_dir}/checkpoints/class_counts", sink, mode="complete", trigger=trigger)
+    return [*stream_duplicate_groups(files, out_dir, trigger), counts]
 
 
 def publish_summary_after(spark: SparkSession, queries: Sequence[StreamingQuery], out_dir: str,
@@ -280,7 +245,7 @@ def removal_stage_from_channel(records: DataFrame, out_dir: str, trigger: dict |
     groups = FD.accepted_groups(records).select("paths", "n_files")
     if extra is not None:
         groups = groups.unionByName(extra.select("paths", "n_files"))
-    return totals_stage(groups, out_dir, trigger)
+    return _total_stage(FD.marked_paths(groups).agg(F.count(F.lit(1)).alias("n_remove")), out_dir, trigger)
 
 
 def stream_feed_final_groups(records: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
@@ -384,12 +349,16 @@ def _lookup_stage(records: DataFrame, index: KeyedTable, out_dir: str, trigger:
 
 
 def _announced_group_stage(spark: SparkSession, out_dir: str, trigger: dict | None,
-                           also: Callable[[DataFrame, int], None] | None) -> Stage:
+                           also: Callable[[DataFrame, int], None]) -> Stage:
+    """Groups of announced files; ``also`` gets every changed group with all its members."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        also(batch.where(F.col("paths").isNotNull()), batch_id)
+
     def start() -> StreamingQuery:
         announced = announced_stream(spark, f"{out_dir}/announced").where(F.col("readable"))
-        updates = announced.groupBy("size", "content_hash").agg(F.collect_set("path").alias("members"))
-        return _start(updates, f"{out_dir}/checkpoints/detect", _group_sink(out_dir, also), trigger=trigger)
-    _ensure_folder(spark, f"{out_dir}/revisions")
+        return _start(group_changes(announced, GROUP, whole=True), f"{out_dir}/checkpoints/detect",
+                      _change_sink(f"{out_dir}/changes", publish), mode="append", trigger=trigger)
+    _ensure_folder(spark, f"{out_dir}/changes")
     return start
 
 
@@ -404,7 +373,7 @@ def detect_duplicates_stream(records: DataFrame, index: KeyedTable, out_dir: str
     channel = group_channel or f"{out_dir}/group_channel"
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        publish_groups(rows, channel, f"{out_dir}/unpublishable", batch_id)
+        publish_groups(rows.select("size", "content_hash", "paths", "n_files"), channel, f"{out_dir}/unpublishable", batch_id)
     _ensure_folder(spark, f"{out_dir}/group_channel")
     _ensure_folder(spark, f"{out_dir}/unpublishable")
     return [_quarantine_stage(records, out_dir, trigger),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from samebytes.sources.tables import RECORD_SCHEMA, STORE_SCHEMA
+from samebytes.streaming.state import CHANGE
 
 REVISION_SCHEMA = T.StructType([
     T.StructField("size", T.LongType()),
@@ -23,7 +24,7 @@ ANNOUNCED_SCHEMA = T.StructType([
 ])
 
 
-def _stream(spark: SparkSession, folder: str, schema: T.StructType,
+def _stream(spark: SparkSession, folder: str, schema: T.StructType | str,
             max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -46,6 +47,11 @@ def revisions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _stream(spark, folder, REVISION_SCHEMA, None)
 
 
+def changes_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of duplicate groups written by a detection query."""
+    return _stream(spark, folder, f"size bigint, content_hash string, {CHANGE}", None)
+
+
 def announced_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Announced files with their store lookups, written by the ingest stage."""
     return _stream(spark, folder, ANNOUNCED_SCHEMA, None)
