@@ -46,13 +46,13 @@ Stage = Callable[[], StreamingQuery]
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _ensure_folder(spark: SparkSession, folder: str) -> None:
+def ensure_folder(spark: SparkSession, folder: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
-def _start(df: DataFrame, checkpoint: str, sink, mode: str = "update",
+def start_query(df: DataFrame, checkpoint: str, sink, mode: str = "update",
            trigger: dict | None = None) -> StreamingQuery:
     return (df.writeStream.outputMode(mode).foreachBatch(sink)
             .option("checkpointLocation", checkpoint)
@@ -93,7 +93,7 @@ def _with_persisted(fn):
 GROUP = ["size", "content_hash"]
 
 
-def _change_sink(folder: str, also: Callable[[DataFrame, int], None] | None = None):
+def change_sink(folder: str, also: Callable[[DataFrame, int], None] | None = None):
     """Append the changes of a micro-batch; a micro-batch that is run again replaces its own."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():  # a watched folder without new files
@@ -118,9 +118,9 @@ def stream_duplicate_groups(files: DataFrame, out_dir: str, trigger: dict | None
 
     ``files`` may be store rows arriving as Parquet or files landing in a
     watched dataset folder (``sources.directory.watch_directory``)."""
-    _ensure_folder(files.sparkSession, f"{out_dir}/changes")
-    return [lambda: _start(group_changes(_hashed_files(files, root, suffixes), GROUP), f"{out_dir}/checkpoints/detect",
-                           _change_sink(f"{out_dir}/changes"), mode="append", trigger=trigger)]
+    ensure_folder(files.sparkSession, f"{out_dir}/changes")
+    return [lambda: start_query(group_changes(_hashed_files(files, root, suffixes), GROUP), f"{out_dir}/checkpoints/detect",
+                           change_sink(f"{out_dir}/changes"), mode="append", trigger=trigger)]
 
 
 def _changes(spark: SparkSession, folder: str, keys: str) -> DataFrame:
@@ -141,9 +141,9 @@ def read_groups(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_size_buckets(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
     """Shared-size buckets, each reported in every micro-batch that changes it."""
-    _ensure_folder(files.sparkSession, f"{out_dir}/buckets")
-    return [lambda: _start(group_changes(listed_files(files), ["size"]), f"{out_dir}/checkpoints/buckets",
-                           _change_sink(f"{out_dir}/buckets"), mode="append", trigger=trigger)]
+    ensure_folder(files.sparkSession, f"{out_dir}/buckets")
+    return [lambda: start_query(group_changes(listed_files(files), ["size"]), f"{out_dir}/checkpoints/buckets",
+                           change_sink(f"{out_dir}/buckets"), mode="append", trigger=trigger)]
 
 
 def read_size_buckets(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def _total_stage(total: DataFrame, out_dir: str, trigger: dict | None) -> Stage:
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n_remove"),
                      f"{out_dir}/totals", batch_id)
-    return lambda: _start(total, f"{out_dir}/checkpoints/totals", sink, mode="complete", trigger=trigger)
+    return lambda: start_query(total, f"{out_dir}/checkpoints/totals", sink, mode="complete", trigger=trigger)
 
 
 def _new_marks(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def _new_marks(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _last_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows that the last micro-batch wrote (none before any)."""
-    _ensure_folder(spark, folder)
+    ensure_folder(spark, folder)
     rows = spark.read.schema(f"batch_id bigint, {schema}").option("recursiveFileLookup", "true").parquet(folder)
     return rows.where(F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0])).drop("batch_id")
 
@@ -214,7 +214,7 @@ def stream_class_removal_counts(files: DataFrame, out_dir: str, trigger: dict |
 
     def counts() -> StreamingQuery:
         marks = _new_marks(files.sparkSession, out_dir).groupBy("label").agg(F.sum("n").alias("n_remove"))
-        return _start(marks, f"{out_dir}/checkpoints/class_counts", sink, mode="complete", trigger=trigger)
+        return start_query(marks, f"{out_dir}/checkpoints/class_counts", sink, mode="complete", trigger=trigger)
     return [*stream_duplicate_groups(files, out_dir, trigger), counts]
 
 
@@ -266,7 +266,7 @@ def stream_feed_final_groups(records: DataFrame, out_dir: str, trigger: dict | N
         def replace_sizes(current: DataFrame, incoming: DataFrame) -> DataFrame:
             return current.join(incoming.select("size").distinct(), "size", "left_anti").unionByName(incoming)
         final_table.merge(final, replace_sizes)
-    return [lambda: _start(updates, f"{out_dir}/checkpoints/final", _with_persisted(sink), trigger=trigger)]
+    return [lambda: start_query(updates, f"{out_dir}/checkpoints/final", _with_persisted(sink), trigger=trigger)]
 
 
 def read_feed_final_groups(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -278,13 +278,13 @@ def read_feed_final_groups(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- manifest ingest
 
-def _quarantine_stage(records: DataFrame, out_dir: str, trigger: dict | None) -> Stage:
+def quarantine_stage(records: DataFrame, out_dir: str, trigger: dict | None) -> Stage:
     rejected = (parse_announcements(records.dropDuplicates(MESSAGE_ID)).where(F.col("reason").isNotNull())
                 .select("partition_id", "record_offset", "reason", utf8_text("record_value").alias("raw_value")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_dir}/quarantine", batch_id)
-    return lambda: _start(rejected, f"{out_dir}/checkpoints/quarantine", sink, mode="append", trigger=trigger)
+    return lambda: start_query(rejected, f"{out_dir}/checkpoints/quarantine", sink, mode="append", trigger=trigger)
 
 
 def stream_manifest_ingest(records: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:
@@ -300,8 +300,8 @@ def stream_manifest_ingest(records: DataFrame, out_dir: str, trigger: dict | Non
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, replace_by_key(["path"]), cut_incoming=False)
-    return [_quarantine_stage(records, out_dir, trigger),
-            lambda: _start(per_path, f"{out_dir}/checkpoints/announcements", _with_persisted(sink),
+    return [quarantine_stage(records, out_dir, trigger),
+            lambda: start_query(per_path, f"{out_dir}/checkpoints/announcements", _with_persisted(sink),
                            trigger=trigger)]
 
 
@@ -343,8 +343,8 @@ def _lookup_stage(records: DataFrame, index: KeyedTable, out_dir: str, trigger:
                         F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
                         F.coalesce("readable", F.lit(False)).alias("readable"), "content_hash"))
         _write_batch(rows, f"{out_dir}/announced", batch_id)
-    _ensure_folder(records.sparkSession, f"{out_dir}/announced")
-    return lambda: _start(paths, f"{out_dir}/checkpoints/lookup", _with_persisted(sink),
+    ensure_folder(records.sparkSession, f"{out_dir}/announced")
+    return lambda: start_query(paths, f"{out_dir}/checkpoints/lookup", _with_persisted(sink),
                           mode="append", trigger=trigger)
 
 
@@ -356,9 +356,9 @@ def _announced_group_stage(spark: SparkSession, out_dir: str, trigger: dict | No
 
     def start() -> StreamingQuery:
         announced = announced_stream(spark, f"{out_dir}/announced").where(F.col("readable"))
-        return _start(group_changes(announced, GROUP, whole=True), f"{out_dir}/checkpoints/detect",
-                      _change_sink(f"{out_dir}/changes", publish), mode="append", trigger=trigger)
-    _ensure_folder(spark, f"{out_dir}/changes")
+        return start_query(group_changes(announced, GROUP, whole=True), f"{out_dir}/checkpoints/detect",
+                      change_sink(f"{out_dir}/changes", publish), mode="append", trigger=trigger)
+    ensure_folder(spark, f"{out_dir}/changes")
     return start
 
 
@@ -374,9 +374,9 @@ def detect_duplicates_stream(records: DataFrame, index: KeyedTable, out_dir: str
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         publish_groups(rows.select("size", "content_hash", "paths", "n_files"), channel, f"{out_dir}/unpublishable", batch_id)
-    _ensure_folder(spark, f"{out_dir}/group_channel")
-    _ensure_folder(spark, f"{out_dir}/unpublishable")
-    return [_quarantine_stage(records, out_dir, trigger),
+    ensure_folder(spark, f"{out_dir}/group_channel")
+    ensure_folder(spark, f"{out_dir}/unpublishable")
+    return [quarantine_stage(records, out_dir, trigger),
             _lookup_stage(records, index, out_dir, trigger),
             _announced_group_stage(spark, out_dir, trigger, publish)]
 

@@ -11,6 +11,7 @@ from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 MARKS = "array<struct<label: string, n: bigint>>"
@@ -105,3 +106,97 @@ def files_of_shared_size(files: DataFrame) -> DataFrame:
     """path and size of the ``files`` (a stream of distinct paths) that are not the only one of their size:
     each as soon as that is known, once."""
     return files.select("path", "size").groupBy("size").transformWithState(SharedSizes(), "path string, size bigint", "append", "none")
+
+
+class FileVersions(StatefulProcessor):
+    """The bytes that a file held when it was last announced; reports which group it leaves and joins."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.version = handle.getValueState("version", "size bigint, content_hash string")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        before = tuple(self.version.get()) if self.version.exists() else (None, None)
+        for row in rows:
+            now = (row.size, row.content_hash) if row.content_hash is not None else (None, None)
+        if now != before:
+            self.version.update(now)
+            for (size, content_hash), joins in ((before, False), (now, True)):
+                if content_hash is not None:
+                    yield Row(path=key[0], size=size, content_hash=content_hash, joins=joins)
+
+    def close(self) -> None:
+        pass
+
+
+class ChangingGroups(StatefulProcessor):
+    """Members of a group that files can leave again; reports all members whenever they change."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.members = handle.getMapState("members", "path string", "here boolean")
+        self.revision = handle.getValueState("revision", "number bigint")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        grown = False
+        for row in rows:
+            if row.joins:
+                self.members.updateValue((row.path,), (True,))
+                grown = True
+            else:
+                self.members.removeKey((row.path,))
+        paths = sorted((k[0] for k in self.members.keys()), key=str.encode)
+        reported = self.revision.exists()
+        if reported or len(paths) > 1:
+            number = self.revision.get()[0] + 1 if reported else 1
+            self.revision.update((number,))
+            yield Row(size=key[0], content_hash=key[1], revision=number, grown=grown, paths=paths, n_files=len(paths))
+
+    def close(self) -> None:
+        pass
+
+
+REVISION = "size bigint, content_hash string, revision bigint, grown boolean, paths array<string>, n_files bigint"
+
+
+def changing_groups(files: DataFrame) -> DataFrame:
+    """``REVISION`` rows of the groups that ``files`` (path, size, content_hash; a stream) join and leave.
+    A file counts as it came last; without a content_hash it is in no group."""
+    moves = files.groupBy("path").transformWithState(
+        FileVersions(), "path string, size bigint, content_hash string, joins boolean", "append", "none")
+    return moves.groupBy("size", "content_hash").transformWithState(ChangingGroups(), REVISION, "append", "none")
+
+
+class DueSummaries(StatefulProcessor):
+    """The running total, and a timer for each run that reports it once."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.total = handle.getValueState("total", "n_remove bigint")
+        self.due = handle.getMapState("due", "run_id string", "at_ms bigint")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        total = self.total.get()[0] if self.total.exists() else 0
+        for row in rows:
+            total = max(total, row.n_remove or 0)
+            if row.run_id is not None:
+                at = max(row.at_ms, timerValues.getCurrentProcessingTimeInMs() + 1)
+                self.due.updateValue((row.run_id,), (at,))
+                self.handle.registerTimer(at)
+        self.total.update((total,))
+        return iter([])
+
+    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        for (run_id,) in [run for run, (at,) in self.due.iterator() if at <= now]:
+            self.due.removeKey((run_id,))
+            yield Row(run_id=run_id, n_remove=self.total.get()[0])
+
+    def close(self) -> None:
+        pass
+
+
+def due_summaries(events: DataFrame) -> DataFrame:
+    """run_id and n_remove, once for each run when its time has come.
+
+    ``events`` (a stream) holds new totals (n_remove) and new runs (run_id, at_ms)."""
+    return events.withColumn("one", F.lit(0)).groupBy("one").transformWithState(
+        DueSummaries(), "run_id string, n_remove bigint", "append", "processingTime")
