@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -20,7 +19,7 @@ PREFIXES = (3, 4, 5)
 # value near 1. Short texts count as if they had PRIOR_WORDS unmarked words more.
 DENSITY = 50.0
 PRIOR_WORDS = 20
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 16
 
 
 class SeverityModel(NamedTuple):
@@ -149,10 +148,22 @@ def train_severity(docs: DataFrame, labels: DataFrame, grades: int = 3, sample_r
     return fit_severity(rows, graded(rows, toxic, first, grades), shares)
 
 
-@lru_cache(maxsize=1)
-def word_table() -> WordTable:
-    """The words that a worker has seen, kept from task to task."""
-    return WordTable()
+class WordMarks(dict):
+    """The summed weight of each word's features, kept for the words seen lately."""
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        self[word] = mark = float(self.weights[word_features(word)].sum())
+        return mark
+
+    def of(self, text: str | None) -> float:
+        """How strongly the different words of a text mark it, -inf without any word."""
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        words = set(WORDS.findall((text or "").lower()))
+        return sum(map(self.__getitem__, words)) * DENSITY / (len(words) + PRIOR_WORDS) if words else -np.inf
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.2, text: str = "text",
@@ -171,18 +182,9 @@ def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.2, t
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = shared.value
-        table, by_word = word_table(), np.zeros(0)
+        table = WordMarks(weights)
         for batch in batches:
-            marks = []
-            for text_ in batch.column(at).to_pylist():
-                numbers = table.numbers(text_)
-                if len(by_word) != len(table.features):
-                    known = len(by_word) if len(by_word) < len(table.features) else 0
-                    new = table.features[known:]
-                    flat = np.fromiter((f for x in new for f in x), np.int64)
-                    sums = np.add.reduceat(weights[flat], np.cumsum([0, *map(len, new[:-1])])) if new else np.zeros(0)
-                    by_word = np.concatenate([by_word[:known], sums])
-                marks.append(by_word[numbers].sum() * DENSITY / (len(numbers) + PRIOR_WORDS) if len(numbers) else -np.inf)
+            marks = [table.of(t) for t in batch.column(at).to_pylist()]
             above = 1 / (1 + np.exp(-np.clip(np.array(marks)[:, None] - thresholds, -30, 30)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= cutoff)],
