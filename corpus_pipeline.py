@@ -28,8 +28,9 @@ def numbered(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without abusive language, by a model of the labelled ones."""
     model = train_severity(docs, table(spark, data_dir, "labels"))
-    whole = docs.select("text", F.struct("*").alias("doc"))
-    return score_severity(whole, model, keep_text=True).where("not is_toxic").select("doc.*")
+    plain = [f"column{i}" for i in range(len(docs.columns))]  # names that no result has
+    scored = score_severity(docs.toDF(*plain), model, text=plain[docs.columns.index("text")], keep_text=True)
+    return scored.where("not is_toxic").select(*plain).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
