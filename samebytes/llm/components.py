@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from samebytes.session import materialize
 
 
+ROWS_A_TASK = 100_000
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows``, materialized, in no more partitions than their number is worth: later shuffles
+    of a few links then don't write a block for every pair of tasks."""
+    rows = materialize(rows)
+    return rows.coalesce(1 + rows.count() // ROWS_A_TASK)
+
+
 def _point(links: DataFrame, to_larger: bool) -> DataFrame:
     """One star step: link the neighbours of each node to the smallest node among them.
 
@@ -41,8 +51,8 @@ def components(links: DataFrame) -> DataFrame:
     the number of rounds grows with the logarithm of the number of nodes. Links of a node
     to itself are ignored.
     """
-    links = materialize(_point(_point(links.select("a", "b").where("a <> b"), True), False))
+    links = gathered(_point(_point(links.select("a", "b").where("a <> b"), True), False))
     while not _only_stars(links):
-        links = materialize(_point(_point(links, True), False))
+        links = gathered(_point(_point(links, True), False))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.config import MAX_BROADCAST_ROWS
-from samebytes.llm.components import components
-from samebytes.llm.rows import by_bucket, unpack
+from samebytes.llm.components import components, gathered
+from samebytes.llm.rows import by_bucket, parts_of, unpack
 from samebytes.llm.shingles import WordHashes, mixed, shingle_hashes
 from samebytes.session import materialize
 
@@ -55,11 +55,11 @@ def describe(docs: DataFrame, words: int, kept: int = 0) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
         names = ["row", "doc_id", "n_shingles", "sig", "sketch", "least", "shingles", "counts"]
-        for batch in batches:
+        for batch in parts_of(batches):
             sets: dict[int, np.ndarray] = {}
             sizes, sigs, sketches, least = [], [], [], []
-            for text in batch.column(2).to_pylist():
-                own = np.unique(shingle_hashes(table, text, words))
+            for text in batch.column(2):
+                own = np.unique(shingle_hashes(table, text.as_py(), words))
                 least.append((own[:kept] >> np.uint64(1)).astype(np.int64))
                 sketches.append(sketch(own))
                 sizes.append(len(own))
@@ -245,13 +245,13 @@ def linked_documents(described: DataFrame, classes: DataFrame, groups: DataFrame
                 F.struct(F.col("sig").alias("a"), F.col("size").alias("other"), F.col("component").alias("joined")), order).alias("x"))
             pairs = (members.join(leaders.select("gid", "x.*"), "gid").where((F.col("component") != F.col("joined")) & fits)
                      .select(F.least("a", "sig").alias("a"), F.greatest("a", "sig").alias("b")).distinct())
-            pairs = materialize(likely(pairs))
+            pairs = gathered(likely(pairs))
         else:
-            pairs = materialize(near_in_groups(members, classes, percent))
+            pairs = gathered(near_in_groups(members, classes, percent))
         if links is not None and pairs.isEmpty():
             continue  # members that no leader links can still be linked to each other
         new = verified(pairs, docs, classes, words, percent)
-        links = materialize(new if links is None else links.unionByName(new))
+        links = gathered(new if links is None else links.unionByName(new))
         reached = components(links)
         members = groups.join(reached.withColumnRenamed("node", "sig"), "sig", "left").withColumn(
             "component", F.coalesce("component", "sig"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.llm.groups import ENTRIES, describe, distinct_sets, frequent_shingles, linked_documents, meeting, signature
-from samebytes.llm.rows import pack, packed_schema, partitions_of
+from samebytes.llm.rows import pack, packed_schema, partitions_of, parts_of
 from samebytes.llm.shingles import WordHashes, mixed, shingle_hashes
 from samebytes.session import materialize
 
@@ -60,11 +60,11 @@ def meeting_groups(docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.n
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
-        for batch in batches:
+        for batch in parts_of(batches):
             seen: set[int] = set()
             keys, shares, sigs, sizes = [], [], [], []
-            for text in batch.column(0).to_pylist():
-                own = np.unique(shingle_hashes(table, text, words))
+            for text in batch.column(0):
+                own = np.unique(shingle_hashes(table, text.as_py(), words))
                 sig = signature(own)
                 if sig not in seen:
                     seen.add(sig)

@@ -34,6 +34,13 @@ def partitions_of(docs: DataFrame) -> int:
     return max(1, docs.rdd.getNumPartitions())
 
 
+def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of up to ``rows`` rows, for work that holds a multiple of its input."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def packed_schema(fields: dict[str, str]) -> str:
     return "bucket int, " + ", ".join(f"{name} binary" for name in fields)
 

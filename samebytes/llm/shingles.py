@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 17
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(31)
 

@@ -184,7 +184,7 @@ def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.2, t
         weights, thresholds = shared.value
         table = WordMarks(weights)
         for batch in batches:
-            marks = [table.of(t) for t in batch.column(at).to_pylist()]
+            marks = [table.of(t.as_py()) for t in batch.column(at)]
             above = 1 / (1 + np.exp(-np.clip(np.array(marks)[:, None] - thresholds, -30, 30)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= cutoff)],
