@@ -44,7 +44,7 @@ def channel_stream(spark: SparkSession, channel: Channel) -> DataFrame:
 
 def announced_paths(records: DataFrame) -> DataFrame:
     """path of each accepted announcement of a stream; redelivered messages come once."""
-    return parse_announcements(records.dropDuplicates(MESSAGE_ID)).where(F.col("reason").isNull()).select("path")
+    return parse_announcements(records.dropDuplicates(MESSAGE_ID)).where(F.col("reason").isNull()).select("path").where(~F.contains("path", F.lit("\0")))
 
 
 def _publish_groups_to(channel: Channel, out_dir: str):
