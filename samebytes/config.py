@@ -4,6 +4,9 @@
 DEFAULT_ROOT = "/data/trainset"
 DEFAULT_SUFFIXES = ("jpg", "png")
 
+# Root of the files that models are tested on.
+HOLDOUT_ROOT = "/data/holdout"
+
 # A duplicate group with at least this many members is "hot": its members are
 # joined to the group statistics by a broadcast join instead of a shuffle join,
 # so no reducer receives a whole hot group. There are at most N / HOT_GROUP_ROWS

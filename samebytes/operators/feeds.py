@@ -8,7 +8,7 @@ may repeat or come in another order, and redeliveries repeat verbatim.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.functions.codecs import decode_int32_be, decode_int64_be, split_members
@@ -17,7 +17,7 @@ from samebytes.operators.policy import KEEP, REMOVE, path_labels
 from samebytes.config import HOT_GROUP_ROWS
 from samebytes.operators.skew import hot_keys, lookup_with_hot_keys
 from samebytes.session import materialize
-from samebytes.sources.tables import distinct_messages
+from samebytes.sources.tables import MESSAGE_ID, distinct_messages
 
 GROUP_KINDS = ["redelivered", "bad_key", "null_value", "no_members", "single_member",
                "repeated_member", "empty_member", "ok"]
@@ -25,10 +25,14 @@ GROUP_KINDS = ["redelivered", "bad_key", "null_value", "no_members", "single_mem
 
 def accepted_groups(records: DataFrame) -> DataFrame:
     """partition_id, record_offset, size, paths, n_files, publish_time per accepted record."""
-    ok = distinct_messages(records).where(
-        (F.octet_length("record_key") == 8) & F.col("record_value").isNotNull())
+    return decoded_groups(distinct_messages(records)).drop("topic")
+
+
+def decoded_groups(records: DataFrame) -> DataFrame:
+    """Every delivery of an accepted record, with its topic."""
+    ok = records.where((F.octet_length("record_key") == 8) & F.col("record_value").isNotNull())
     return ok.select(
-        "partition_id", "record_offset",
+        *MESSAGE_ID,
         decode_int64_be("record_key").alias("size"),
         split_members("record_value").alias("paths"),
         "publish_time").withColumn("n_files", F.size("paths").cast("bigint"))
@@ -167,12 +171,15 @@ def connected_groups(groups: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataF
             .select(F.col("label").alias("cluster_id"), "n_files", "n_sizes", "paths"))
 
 
+def marked_members(paths: Column, n_labels: Column) -> Column:
+    """The members that the removal policy marks: all but the smallest where there is one label, else all."""
+    return F.when(n_labels == 1, F.array_remove(paths, F.array_min(paths))).otherwise(paths)
+
+
 def marked_paths(groups: DataFrame) -> DataFrame:
     """Distinct paths some record marks: all but the smallest member of a
     one-label record, every member of a multi-label record."""
-    n_labels = F.size(path_labels(F.col("paths")))
-    keep_min = F.when(n_labels == 1, F.array_min("paths"))
-    marked = F.when(n_labels == 1, F.array_remove("paths", keep_min)).otherwise(F.col("paths"))
+    marked = marked_members(F.col("paths"), F.size(path_labels(F.col("paths"))))
     return (groups.where(F.col("n_files") > 0)
             .select(F.explode(marked).alias("path")).distinct())
 

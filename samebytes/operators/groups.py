@@ -35,10 +35,9 @@ def fingerprint(files: DataFrame, keep: Sequence[str] = (), digest=content_diges
 
 
 def size_buckets(files: DataFrame) -> DataFrame:
-    """One row per size: sorted paths and their number."""
-    return (files.groupBy("size")
-            .agg(F.array_sort(F.collect_list("path")).alias("paths"),
-                 F.count(F.lit(1)).alias("n_files")))
+    """One row per size: sorted paths and their number. A path that comes twice counts once."""
+    return (files.groupBy("size").agg(F.array_sort(F.collect_set("path")).alias("paths"))
+            .withColumn("n_files", F.size("paths").cast("bigint")))
 
 
 def keep_multi_member(collections: DataFrame) -> DataFrame:
@@ -64,16 +63,16 @@ def candidate_files(files: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(hashed: DataFrame) -> DataFrame:
-    """size, content_hash, paths, n_files per group of two or more readable files."""
+    """size, content_hash, paths, n_files per group of two or more readable files.
+    A path that comes twice is not its own duplicate."""
     return (hashed.where(F.col("readable"))
-            .groupBy(*GROUP_KEY)
-            .agg(F.array_sort(F.collect_list("path")).alias("paths"),
-                 F.count(F.lit(1)).alias("n_files"))
+            .groupBy(*GROUP_KEY).agg(F.array_sort(F.collect_set("path")).alias("paths"))
+            .withColumn("n_files", F.size("paths").cast("bigint"))
             .where(F.col("n_files") > 1))
 
 
 def group_stats(hashed: DataFrame) -> DataFrame:
-    """Array-free statistics per group of two or more readable files.
+    """Array-free statistics per group of two or more readable files (each path once).
 
     Columns: size, content_hash, n_files, n_labels, keeper (smallest path).
     One aggregate with one shuffle: the distinct labels of a group are

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from samebytes.operators.groups import GROUP_KEY
 from samebytes.operators.policy import CROSS, KEEP, REMOVE, SAME
+from samebytes.operators.skew import join_group_stats
+from samebytes.session import materialize
 
 
 def class_removal_report(files: DataFrame, plan: DataFrame) -> DataFrame:
@@ -139,3 +141,20 @@ def reclaimable_bytes_by_class(plan: DataFrame) -> DataFrame:
     return (plan.where(F.col("action") == REMOVE).groupBy("label")
             .agg(F.count(F.lit(1)).alias("n_remove"),
                  F.sum("size").cast("bigint").alias("bytes_remove")))
+
+
+def files_in_holdout(training: DataFrame, holdout: DataFrame) -> DataFrame:
+    """path, label, size of each training file with the bytes of a holdout file, the number of
+    those (n_holdout), their labels, and whether the file's own label is one of them.
+
+    Both sides are hashed files. They are counted together per content, so no content's
+    training files meet its holdout files one by one.
+    """
+    both = (training.withColumn("held_out", F.lit(False)).unionByName(holdout.withColumn("held_out", F.lit(True)))
+            .where(F.col("readable")))
+    shared = (both.groupBy(*GROUP_KEY)
+              .agg(F.count(F.lit(1)).alias("n_files"), F.count_if("held_out").alias("n_holdout"),
+                   F.array_sort(F.collect_set(F.when(F.col("held_out"), F.col("label")))).alias("holdout_labels"))
+              .where((F.col("n_holdout") > 0) & (F.col("n_holdout") < F.col("n_files"))))
+    return join_group_stats(training.where(F.col("readable")), materialize(shared), GROUP_KEY).select(
+        "path", "label", "size", "n_holdout", "holdout_labels", F.array_contains("holdout_labels", F.col("label")).alias("same_label"))

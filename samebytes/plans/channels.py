@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from samebytes.config import GROUPS_TOPIC, SUMMARY_TOPIC
 from samebytes.functions.codecs import encode_int64_be
 from samebytes.operators import feeds as FD
 from samebytes.operators import manifest as M
+from samebytes.operators.archive import archive_messages, delivery_report
 from samebytes.operators.groups import duplicate_groups
 from samebytes.operators.policy import removal_plan
 from samebytes.plans.common import listed
 from samebytes.plans.publishing import publish_summary, write_table
 from samebytes.session import fresh_dir, materialize
-from samebytes.sources.channels import KafkaTopic, publish_to
+from samebytes.sources.channels import KafkaTopic, batch_name, publish_to, read_from
 from samebytes.sources.tables import GROUPS, MANIFEST, SUMMARIES, read_records, read_store
 
 # Accepted manifest messages in DuckDB: one per message id, UTF-8 JSON object
@@ -203,7 +205,7 @@ def publish_groups(groups: DataFrame, target: str | KafkaTopic, rejects_folder:
     publish_to(clean.select(encode_int64_be("size").alias("record_key"),
                             F.encode(F.array_join("paths", "|"), "UTF-8").alias("record_value")),
                target, GROUPS_TOPIC, batch_id)
-    batch = batch_id if batch_id is not None else uuid.uuid4().hex
+    batch = batch_name(groups.sparkSession, batch_id)
     groups.where(has_pipe).write.mode("overwrite").parquet(f"{rejects_folder}/batch={batch}")
 
 
@@ -427,3 +429,39 @@ SELECT path, label, record_key, publish_time, partition_id, record_offset FROM (
   SELECT *, row_number() OVER (PARTITION BY path ORDER BY publish_time DESC, partition_id DESC,
                                                           record_offset DESC) AS r FROM acc)
 WHERE r = 1""")
+
+
+def archive_channels(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     sources: Sequence[str | KafkaTopic] = ()) -> DataFrame:
+    """Archive all messages of the channels, and report what was saved, redelivered and late.
+
+    ``sources`` are channel folders or Kafka topics, by default the three channel dumps.
+    Messages already in the archive ``<out_dir>/messages`` are not added again."""
+    out_dir = out_dir or fresh_dir(spark, "archive_channels")
+    channels = [read_from(spark, s) for s in sources] or [read_records(spark, data_dir, t) for t in (MANIFEST, GROUPS, SUMMARIES)]
+    records = reduce(DataFrame.unionByName, channels)
+    archive_messages(records, f"{out_dir}/messages")
+    return delivery_report(records)
+
+
+ARCHIVE_CHANNELS_SQL = """
+WITH delivered AS (
+  SELECT topic, partition_id, record_offset, publish_time FROM manifest_records
+  UNION ALL SELECT topic, partition_id, record_offset, publish_time FROM group_records
+  UNION ALL SELECT topic, partition_id, record_offset, publish_time FROM summary_records
+),
+messages AS (
+  SELECT topic, partition_id, record_offset, min(publish_time) AS publish_time, count(*) AS copies
+  FROM delivered GROUP BY ALL
+),
+timed AS (
+  SELECT *, max(publish_time) OVER (PARTITION BY topic, partition_id ORDER BY record_offset
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM messages
+)
+SELECT topic, partition_id, count(*) AS n_messages, CAST(sum(copies - 1) AS BIGINT) AS n_redelivered,
+       min(record_offset) AS first_offset, max(record_offset) AS last_offset,
+       count(*) FILTER (latest > publish_time) AS n_late,
+       coalesce(max((epoch_us(latest) - epoch_us(publish_time)) // 1000000) FILTER (latest > publish_time), 0) AS max_late_seconds
+FROM timed GROUP BY topic, partition_id
+"""

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samebytes.config import HOLDOUT_ROOT
 from samebytes.operators import approx as A
 from samebytes.operators import reports as R
 from samebytes.operators.catalog import ContentCatalog, plan_changes
@@ -285,3 +286,20 @@ r1 AS (
 SELECT CAST(round AS INTEGER) AS round, n_files_in, n_groups, n_remove FROM r1
 UNION ALL
 SELECT 2, n_files_in - n_remove, 0, 0 FROM r1 WHERE n_remove > 0""")
+
+
+def training_files_in_holdout(spark: SparkSession, data_dir: str, holdout_root: str = HOLDOUT_ROOT) -> DataFrame:
+    """Training files that the holdout set also contains: a model would be tested on what it was trained on."""
+    return R.files_in_holdout(hashed(spark, data_dir), hashed(spark, data_dir, root=holdout_root))
+
+
+TRAINING_FILES_IN_HOLDOUT_SQL = _with(LISTED_FILES_SQL, """,
+held AS (
+  SELECT content, count(*) AS n_holdout, list_sort(list(DISTINCT split_part(substr(path, 15), '/', 1))) AS holdout_labels
+  FROM dataset_files
+  WHERE starts_with(path, '/data/holdout/') AND regexp_full_match(substr(path, 15), '[^/]+/[^/]+')
+    AND (suffix(path, 'jpg') OR suffix(path, 'png')) AND content IS NOT NULL
+  GROUP BY content
+)
+SELECT path, label, size, n_holdout, holdout_labels, list_contains(holdout_labels, label) AS same_label
+FROM listed JOIN held USING (content)""")

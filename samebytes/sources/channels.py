@@ -3,7 +3,8 @@
 A channel folder is an append-only set of Parquet files with the Kafka
 record columns (see ``tables.RECORD_SCHEMA``). Each publish writes its own
 sub-folder ``batch=<id>`` in overwrite mode, so re-running the same batch id
-replaces its messages instead of adding them twice.
+replaces its messages instead of adding them twice. Any number of streams and
+batch jobs can publish to one folder.
 """
 
 from __future__ import annotations
@@ -61,17 +62,44 @@ def _next_sequence(spark: SparkSession, folder: str) -> int:
                 raise
 
 
+def batch_name(spark: SparkSession, batch_id: int | str | None) -> str:
+    """A name for what one publish writes: the same when a micro-batch runs again, and never
+    that of another stream, whose batch numbers are the same."""
+    if batch_id is None:
+        return uuid.uuid4().hex
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}-{batch_id}" if query and isinstance(batch_id, int) else str(batch_id)
+
+
+def _sequence_of(spark: SparkSession, folder: str, batch: str) -> int:
+    """The sequence that this batch claimed when it ran before, or a new one."""
+    jvm = spark.sparkContext._jvm
+    note = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_batch-{batch}")
+    fs = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(note) and fs.getFileStatus(note).getLen() == 8:
+        stream = fs.open(note)
+        try:
+            return stream.readLong()
+        finally:
+            stream.close()
+    seq = _next_sequence(spark, folder)
+    stream = fs.create(note, True)
+    stream.writeLong(seq)
+    stream.close()
+    return seq
+
+
 def publish(messages: DataFrame, folder: str, topic: str, batch_id: int | str | None = None) -> str:
     """Append messages (``record_key``, ``record_value`` binary) to a channel folder.
 
-    ``batch_id`` names the sub-folder; an integer batch id (a streaming
-    micro-batch) is also the offset sequence, otherwise the publish time in
-    seconds is. Returns the sub-folder written.
+    ``batch_id`` names the sub-folder, together with the stream's id inside a
+    streaming micro-batch. A batch that is published again keeps its offsets.
+    Returns the sub-folder written.
     """
     spark = messages.sparkSession
-    batch = str(batch_id) if batch_id is not None else uuid.uuid4().hex
+    batch = batch_name(spark, batch_id)
     target = f"{folder.rstrip('/')}/batch={batch}"
-    seq = int(batch_id) if isinstance(batch_id, int) else _next_sequence(spark, folder)
+    seq = _next_sequence(spark, folder) if batch_id is None else _sequence_of(spark, folder, batch)
     part = F.spark_partition_id()
     row = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     out = messages.select(
@@ -106,6 +134,11 @@ def publish_to(messages: DataFrame, target: str | KafkaTopic, topic: str,
     return publish(messages, target, topic, batch_id)
 
 
+def read_from(spark: SparkSession, source: str | KafkaTopic) -> DataFrame:
+    """All messages of a channel folder or of a Kafka topic."""
+    return read_kafka(spark, source.servers, source.topic) if isinstance(source, KafkaTopic) else read_channel(spark, source)
+
+
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = False) -> DataFrame:
     """Read a Kafka topic into the record columns (needs the Kafka connector)."""
     reader = spark.readStream if stream else spark.read

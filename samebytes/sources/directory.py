@@ -86,20 +86,25 @@ def scan_directory(spark: SparkSession, root: str, with_content: bool = True) ->
     return _as_store(raw, with_content)
 
 
-def watch_directory(spark: SparkSession, root: str) -> DataFrame:
+def watch_directory(spark: SparkSession, root: str, quiet_s: float = 0) -> DataFrame:
     """path, length and content_hash of the files in the class folders of ``root`` and in
     ``root`` itself that share their size with another one, as a stream: each file once.
     A file is opened when a second one of its size has arrived, never before.
 
     Every trigger lists the folders anew, and the stream's state holds the paths already
-    seen. A file that cannot be read has a null content_hash.
+    seen. A file that cannot be read has a null content_hash. Each file is taken in as it is
+    when first listed: where files are written in place, set ``quiet_s``, and a
+    file waits until its last write is that many seconds ago.
     """
     root = local_root(root)
     check_root(spark, f"file://{root}")
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
     top = _entries(ticks.select(F.lit(root).alias("path")))
     inside = _entries(top.where("is_folder").repartition("path"))
-    new = top.unionByName(inside).where("not is_folder").dropDuplicates(["path"])
+    files = top.unionByName(inside).where("not is_folder")
+    if quiet_s:
+        files = files.where(F.unix_micros("modification_time") <= F.unix_micros(F.current_timestamp()) - int(quiet_s * 1e6))
+    new = files.dropDuplicates(["path"])
     shared = files_of_shared_size(new.select("path", F.col("length").alias("size")))
     return hash_files(shared).select("path", F.col("size").alias("length"), "content_hash")
 
@@ -147,14 +152,17 @@ def hash_files(files: DataFrame, mount: str = "/") -> DataFrame:
     The reader is defined inside this function so it is shipped to the
     executors by value and needs nothing but the standard library and
     PyArrow there. Each file is read in 1 MiB pieces, so files of any size are
-    hashed without holding them in memory; a file that cannot be read gets
-    readable = false and a null digest.
+    hashed without holding them in memory. A file that is missing or may not be
+    read gets readable = false and a null digest; any other error, such as a mount
+    that fails for a moment, fails the task, so that it is tried again.
     """
     def sha256_of_files(batches):
+        import errno
         import hashlib
 
         import pyarrow as pa
 
+        unreadable = {errno.ENOENT, errno.ENOTDIR, errno.EISDIR, errno.EACCES, errno.EPERM, errno.ENAMETOOLONG}
         for batch in batches:
             digests, readable = [], []
             for path in batch.column("path").to_pylist():
@@ -165,7 +173,9 @@ def hash_files(files: DataFrame, mount: str = "/") -> DataFrame:
                             h.update(piece)
                     digests.append(h.hexdigest())
                     readable.append(True)
-                except OSError:
+                except OSError as error:
+                    if error.errno not in unreadable:
+                        raise
                     digests.append(None)
                     readable.append(False)
             yield pa.RecordBatch.from_arrays(

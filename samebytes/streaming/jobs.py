@@ -181,7 +181,7 @@ def _new_marks(spark: SparkSession, out_dir: str) -> DataFrame:
     return changes_stream(spark, f"{out_dir}/changes").select(F.explode("marks").alias("mark")).select("mark.*")
 
 
-def _last_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def last_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The rows that the last micro-batch wrote (none before any)."""
     ensure_folder(spark, folder)
     rows = spark.read.schema(f"batch_id bigint, {schema}").option("recursiveFileLookup", "true").parquet(folder)
@@ -190,12 +190,12 @@ def _last_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def read_total(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running total (0 before any micro-batch)."""
-    return (_last_batch(spark, f"{out_dir}/totals", "n_remove bigint")
+    return (last_batch(spark, f"{out_dir}/totals", "n_remove bigint")
             .agg(F.coalesce(F.max("n_remove"), F.lit(0)).cast("bigint").alias("n_remove")))
 
 
 def read_class_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _last_batch(spark, f"{out_dir}/class_counts", "label string, n_remove bigint").where("n_remove > 0")
+    return last_batch(spark, f"{out_dir}/class_counts", "label string, n_remove bigint").where("n_remove > 0")
 
 
 def stream_removal_total(files: DataFrame, out_dir: str, trigger: dict | None = None) -> list[Stage]:

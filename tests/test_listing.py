@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from samebytes.functions.paths import file_extension, folder_label
 from samebytes.operators import listing as L
 from samebytes.sources.directory import scan_directory
-from tests.helpers import store
+from tests.helpers import store, tree
 
 PATHS = {
     "/data/trainset/cat/a.jpg": True,
@@ -161,3 +161,22 @@ def test_watched_folder_plans_empty_and_hidden_files(spark):
         jobs.run_stages(stages)
     plan = {r["path"][len(root) + 1:]: r["action"] for r in jobs.read_plan(spark, out).collect()}
     assert plan == {"cat/a.jpg": "remove", "cat/_b.jpg": "remove", "_dog/.c.jpg": "remove", "cat/e.jpg": "keep", "cat/f.jpg": "remove"}
+
+
+def test_path_supplied_twice_is_no_duplicate(spark):
+    from samebytes.operators.groups import duplicate_groups, fingerprint, size_buckets
+
+    files = L.listed_files(tree(spark, "cat/a=X cat/a=X cat/b=YY cat/c=YY cat/b=YY"))
+    assert [(r["size"], r["n_files"]) for r in size_buckets(files).orderBy("size").collect()] == [(1, 1), (2, 2)]
+    assert [r["n_files"] for r in duplicate_groups(fingerprint(files)).collect()] == [2]
+
+
+def test_failing_mount_fails_the_job(spark):
+    from samebytes.sources.directory import hash_files
+
+    folder = tempfile.mkdtemp(prefix="mount-test-")
+    os.symlink("loop", f"{folder}/loop")  # opening it fails with an error that is neither "missing" nor "forbidden"
+    missing = hash_files(spark.createDataFrame([("gone", 1)], "path string, size bigint"), folder).first()
+    assert not missing["readable"]
+    with pytest.raises(Exception, match="loop"):
+        hash_files(spark.createDataFrame([("loop", 1)], "path string, size bigint"), folder).collect()
