@@ -12,6 +12,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -53,6 +54,15 @@ class Flattener:
         self.costs = costs
         self.attachments: list[dict[str, Any]] = []
 
+    def flatten(self, parts: list[dict[str, Any] | None]) -> str:
+        """All parts of a turn. Texts next to each other are escaped as one, since a
+        control string can begin in one and end in the next."""
+        written = []
+        for texts, run in groupby(parts, lambda part: (part or {}).get("type") == "text"):
+            own = [{"type": "text", "text": "".join(p.get("text") or "" for p in run)}] if texts else run
+            written.extend(map(self.visit, own))
+        return "".join(written)
+
     def visit(self, part: dict[str, Any] | None) -> str:
         part = part or {}
         return getattr(self, f"visit_{part.get('type')}", self.visit_other)(part)
@@ -104,7 +114,7 @@ def format_turns(turns: DataFrame, costs: Costs | None = None, learned_role: str
             for role, parts in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
                 flattener = Flattener(costs)
                 head = START + escape(role or "").replace("\n", LINE) + "\n"
-                body = "".join(map(flattener.visit, parts or []))
+                body = flattener.flatten(parts or [])
                 texts.append(head + body + END + "\n")
                 starts.append(len(head))
                 lengths.append(len(body) if role == learned_role else 0)

@@ -36,9 +36,16 @@ READERS = frozenset("comment comments disqus replies respond".split())
 LAYOUT = frozenset("has no with without".split())
 HEADERS = frozenset({"header", "masthead"})
 OWN = frozenset("article content entry h1 h2 h3 h4 h5 h6 post section story".split())
+# Words that go with a mark in the id of a page element: site-header, comment-list. An id with any other
+# word, such as related-work, is the anchor of a section of the text.
+AROUND = frozenset("""a area bar block body bottom box btn button buttons card cards center col column container content div dfp
+    element entries feed fixed form global google gpt grid group holder inner item items left links list main middle mobile modules
+    on outer page panel placeholder popular post posts primary recent right row secondary section side signup site slot sticky stories
+    sub text the thread toggle top unit up wrap wrapper zone""".split())
 WORD = re.compile(r"[a-z]+")
 REGIONS = frozenset({"article", "main"})
 REPEATED = frozenset("dd dt li option tr".split())  # end where the next one begins
+LISTS = frozenset("datalist dl menu ol select table ul".split())  # what holds them
 
 
 class Line(NamedTuple):
@@ -101,8 +108,9 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         self.words: list[str] = []
         self.tags = 0
-        self.skipped = ""  # the element that is being left out, and how deep it is nested in itself
-        self.depth = 0
+        self.skipped = ""  # the element that is being left out, and the open ones inside it
+        self.inside: list[str] = []
+        self.skipped_number = 0
         self.regions: list[int] = [0]  # enclosing article or main elements, the outermost one counts
         self.made = 0
 
@@ -116,10 +124,11 @@ class PageLines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.number += 1
-        if self.skipped == "p" and tag in BLOCKS:
-            self.skipped, self.marked = "", None  # a paragraph ends where the next block begins
+        if self.skipped and self.ends_before(tag):
+            self.skipped, self.marked = "", None
         if self.skipped:
-            self.depth += tag == self.skipped
+            if tag not in EMPTY and (tag in BLOCKS or tag in NEVER_CONTENT or tag == self.skipped):
+                self.inside.append(tag)
             if self.marked:
                 self.marked.start(tag)
             return
@@ -130,9 +139,10 @@ class PageLines(HTMLParser):
         self.tags += 1
         in_region = len(self.regions) > 1
         marks = self.marks(tag, attrs, in_region) if attrs and self.number not in self.wrappers else None
-        if tag in NEVER_CONTENT or (tag == "header" and not in_region) or marks:
+        hidden = (tag in NEVER_CONTENT or (tag == "header" and not in_region)) and self.number not in self.wrappers
+        if hidden or marks:
             if tag not in EMPTY:
-                self.skipped, self.depth = tag, 1
+                self.skipped, self.inside, self.skipped_number = tag, [], self.number
                 if marks and "hidden" not in marks and tag not in NEVER_CONTENT:
                     self.marked = LeftOut(self.number, not READERS.isdisjoint(marks), in_region)
                     self.left_out.append(self.marked)
@@ -150,6 +160,14 @@ class PageLines(HTMLParser):
             self.names.append(tag)
             self.blocks.append(len(self.names) - 1)
 
+    def ends_before(self, tag: str) -> bool:
+        """Whether the element that is being left out has no end tag and ends where ``tag`` begins."""
+        if self.skipped == "p":
+            return tag in BLOCKS
+        if self.skipped in REPEATED:
+            return tag == self.skipped and LISTS.isdisjoint(self.inside)
+        return self.skipped == "nav" and tag in REGIONS
+
     @staticmethod
     def marks(tag: str, attrs: list[tuple[str, str | None]], in_region: bool) -> set[str]:
         """The words that mark an element as no part of the article."""
@@ -163,6 +181,8 @@ class PageLines(HTMLParser):
                 for own in (value or "").lower().split():
                     words = WORD.findall(own)
                     marks = MARKS.intersection(words)
+                    if name == "id" and not (MARKS | AROUND).issuperset(words):
+                        continue
                     if marks and words[0] not in LAYOUT and not (
                             marks <= HEADERS and (in_region or tag in OWN or not OWN.isdisjoint(words))):
                         found |= marks
@@ -178,10 +198,14 @@ class PageLines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped, self.marked = "", None
-            elif self.marked:
+            if tag in self.inside:
+                del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag):]
+            elif tag == self.skipped or self.is_open(tag):
+                ended, self.skipped, self.marked = self.skipped, "", None
+                if tag != ended:
+                    self.handle_endtag(tag)
+                return
+            if self.marked:
                 self.marked.end(tag)
             return
         self.tags += 1
@@ -195,6 +219,11 @@ class PageLines(HTMLParser):
         if tag in REGIONS and len(self.regions) > 1:
             self.regions.pop()
 
+    def is_open(self, tag: str) -> bool:
+        """Whether an element around the one that is being left out ends here, and that one with it.
+        An end tag of a paragraph inside another block has no element of its own, and the end of the page says nothing."""
+        return tag != "body" and (tag != "p" or self.skipped not in BLOCKS) and any(self.names[n] == tag for n in self.blocks)
+
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.words.append(data)
@@ -257,7 +286,9 @@ def read_page(html: str) -> PageLines:
         page.feed(html)
         page.close()
         page.end_line()
-        new = page.new_wrappers() if page.left_out else None
+        new = page.new_wrappers() if page.left_out else set()
+        if page.skipped in BLOCKS and not page.lines:  # it has no end tag, and the page's text follows inside it
+            new.add(page.skipped_number)
         if not new:
             return page
         wrappers |= new

@@ -102,7 +102,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_rows: int = 10
     queries = vectors.where(is_query)
     queries = materialize(_blocks(queries.repartition(-(-max(1, queries.count()) // query_rows)), query_rows, "query"))
     shards = materialize(_blocks(vectors, shard_rows, "row").withColumn("shard", F.spark_partition_id()))
-    tiles = shards.crossJoin(queries.withColumnRenamed("width", "query_width")).where("width = query_width")
+    lists = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    # Every task's shards meet their own copy of the queries, so tiles spread over as many tasks.
+    tiles = shards.join(queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(lists - 1)))), ["shard", "width"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +117,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_rows: int = 10
 
     best = tiles.select("shard", "width", "row_ids", "row_matrix", "query_ids", "query_matrix").mapInArrow(
         search, "query_id long, vec_id long, score long, shard int")
-    lists = (shards.agg(F.max("shard")).first()[0] or 0) + 1
     order = [F.desc("score"), F.asc("vec_id")]
     while lists > fan_in:
         best = best.withColumn("shard", F.floor(F.col("shard") / fan_in))

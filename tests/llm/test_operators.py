@@ -141,7 +141,7 @@ def test_benchmark_items_in_long_documents(spark):
             (6, " ".join(item.split()[:15])), (7, item.upper())]
     found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                          spark.createDataFrame([(1, item), (1, item), (2, short), (3, None), (4, "")], "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (4, 2), (7, 1)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (4, 2), (5, 2), (7, 1)]
     empty = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(spark.createDataFrame(docs, "doc_id long, text string"), empty).count() == 0
 
