@@ -185,3 +185,31 @@ def hash_files(files: DataFrame, mount: str = "/") -> DataFrame:
 
     return files.select("path", F.col("size").cast("bigint").alias("size")).mapInArrow(
         sha256_of_files, HASHED_SCHEMA)
+
+
+def write_files(files: DataFrame, folder: str, unfinished: str) -> DataFrame:
+    """Write each of ``files`` (path, content) below ``folder`` on the executors; returns their paths.
+
+    A file is written in the folder ``unfinished``, on the same mount, and moved when it is
+    complete, so a lost or repeated task leaves no partial file behind in ``folder``.
+    """
+    def write(batches):
+        import os
+        import uuid
+
+        import pyarrow as pa
+
+        os.makedirs(unfinished, exist_ok=True)
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1), strict=True):
+                parts = path.as_py().split("/")
+                if not {"", ".", ".."}.isdisjoint(parts):
+                    raise ValueError(f"not a path below a folder: {path}")
+                target, part = os.path.join(folder, *parts), os.path.join(unfinished, uuid.uuid4().hex)
+                os.makedirs(os.path.dirname(target), exist_ok=True)
+                with open(part, "wb") as file:
+                    file.write(content.as_buffer())
+                os.replace(part, target)
+            yield pa.RecordBatch.from_arrays([batch.column(0)], names=["path"])
+
+    return files.select("path", "content").mapInArrow(write, "path string")

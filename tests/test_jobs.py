@@ -6,14 +6,14 @@ import os
 
 import pytest
 
-from samebytes.plans import channels, dataset, reports
+from samebytes.plans import channels, dataset, export, reports
 from tests.compare import assert_same, duckdb_views
 
 SHARED = {"LISTED_FILES_SQL", "GROUPS_SQL", "ACCEPTED_SQL", "GROUP_RECORDS_SQL", "ANNOUNCED_FILES_SQL"}
 
 
 def _pairs():
-    for module in (dataset, channels, reports):
+    for module in (dataset, channels, reports, export):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and name not in SHARED:
                 yield pytest.param(module, name[:-4].lower(), getattr(module, name),
@@ -69,3 +69,14 @@ def test_manifest_round_trip(spark):
     assert sorted(back, key=repr) == sorted([tuple(r) for r in rows], key=repr)
     keys = [r["record_key"] for r in read_channel(spark, folder).collect()]
     assert len(set(keys)) == len(rows)
+
+
+def test_exported_tree_holds_the_survivors(spark, tiny_dir):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="export-test-") + "/new"
+    rows = export.export_clean_dataset(spark, tiny_dir, out).collect()
+    found = {os.path.relpath(os.path.join(folder, name), f"{out}/files") for folder, _, names in os.walk(f"{out}/files") for name in names}
+    assert found == {"/".join(r["path"].split("/")[-2:]) for r in rows if r["outcome"] == "written"}
+    hashes = [r["written_hash"] for r in rows if r["outcome"] == "written"]
+    assert len(set(hashes)) == len(hashes) > 0 and not os.listdir(f"{out}/unfinished")
