@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from samebytes.plans import channels, dataset, directory, reports
+from samebytes.plans import channels, dataset, directory, export, reports
 from samebytes.session import build_session
 
-_MODULES = (dataset, channels, reports)
+_MODULES = (dataset, channels, reports, export)
 
 
 def _jobs() -> dict:
