@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from samebytes.llm.rows import by_bucket, pack, packed_schema, partitions_of, unpack
+from samebytes.llm.rows import by_bucket, pack, packed_schema, partitions_of, parts_of, unpack
 from samebytes.llm.shingles import mixed
 from samebytes.session import materialize
 
 GRAM = 32
-PIECE = 1 << 22  # bytes hashed at a time; positions in a piece fit in 24 bits
-SHARD = 1 << 22  # bytes of one suffix array
+# Bytes hashed at a time and bytes of one suffix array. Both take some 80 bytes of memory for each.
+PIECE = SHARD = 1 << 20
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                               0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
 RUNS = {"key": "<u8", "content": "<u8", "row": "<i8", "start": "<u4", "starts": "<u1"}
@@ -330,12 +330,16 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ``docs`` has row (the order of the documents), doc_id and text. Returns row, doc_id,
     n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of the bytes that stay) and text:
     what stays, without characters that lost some of their bytes. Null texts count as
-    empty; a repeated document loses what the first one has.
+    empty; a repeated document loses what the first one has. Further columns of ``docs``
+    follow as they are; they may not have the names of the results.
     """
+    others = [c for c in docs.columns if c not in ("row", "doc_id", "text")]
+    names = ["row", "doc_id", *others, "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches, 1024):
             out = []
-            for data, ranges in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+            for data, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
                 data, kept, at, spans, reach = data or b"", [], 0, 0, -1
                 for start, stop in sorted((r["start"], r["stop"]) for r in ranges or []):
                     spans += start > reach
@@ -346,10 +350,10 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             columns = list(zip(*out, strict=True)) or [()] * 5
             kinds = [pa.int64()] * 3 + [pa.string()] * 2
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names=["row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
+                [*batch.columns[:2 + len(others)], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=names)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     joined = docs.join(repeated_ranges(docs, length), "row", "left")
-    return joined.select("row", "doc_id", F.col("text").cast("binary"), "ranges").mapInArrow(
-        remove, f"row long, doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
+    schema = docs.select("row", "doc_id", *others).schema
+    for name, kind in zip(names[-5:], ("long", "long", "long", "string", "string"), strict=True):
+        schema = schema.add(name, kind)
+    return joined.select("row", "doc_id", *others, F.col("text").cast("binary"), "ranges").mapInArrow(remove, schema)
