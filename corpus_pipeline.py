@@ -43,11 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the strings of 100 bytes that also start earlier."""
-    docs = numbered(docs)
-    kept = without_repeats(docs.select("row", "doc_id", "text")).where("n_removed > 0").select("row", F.col("text").alias("rest"))
-    cut = docs.select("row", "doc").join(kept, "row", "left")
-    changed = F.col("doc").withField("text", F.col("rest")).withField("n_chars", F.length("rest").cast("long"))
-    return cut.select(F.when(F.col("rest").isNull(), F.col("doc")).otherwise(changed).alias("doc")).select("doc.*")
+    # The text travels once, beside its document; there an empty one tells it from a missing one.
+    bare = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), F.lit("")))
+    kept = without_repeats(with_row(docs.select("doc_id", "text", bare.alias("doc"))))
+    cut = F.col("doc").withField("text", F.when(F.col("doc.text").isNotNull(), F.col("text")))
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("doc.n_chars")))
+    return kept.select(cut.alias("doc")).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
