@@ -37,7 +37,7 @@ from samebytes.operators.policy import KEEP, REMOVE, verdict_of
 from samebytes.operators.skew import join_group_stats
 from samebytes.operators.tables import BUCKET, KeyedTable, replace_by_key
 from samebytes.plans.publishing import publish_summary
-from samebytes.session import materialize
+from samebytes.session import materialize, rocksdb_state
 from samebytes.sources.tables import MESSAGE_ID
 from samebytes.streaming.sources import announced_stream, changes_stream, records_stream, revisions_stream
 from samebytes.streaming.state import CHANGE, group_changes
@@ -54,9 +54,10 @@ def ensure_folder(spark: SparkSession, folder: str) -> None:
 
 def start_query(df: DataFrame, checkpoint: str, sink, mode: str = "update",
            trigger: dict | None = None) -> StreamingQuery:
-    return (df.writeStream.outputMode(mode).foreachBatch(sink)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    with rocksdb_state(df.sparkSession):
+        return (df.writeStream.outputMode(mode).foreachBatch(sink)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def run_stages(stages: Sequence[Stage], trigger: dict | None = None) -> list[StreamingQuery]:

@@ -6,10 +6,12 @@ changes are only ever appended; adding them up or taking the largest count gives
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import batched
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -19,6 +21,10 @@ STATUS = "n_files bigint, n_labels bigint, keeper string"
 CHANGE = f"{STATUS}, added array<string>, marks {MARKS}, paths array<string>"
 ROWS_PER_CHANGE = 10_000
 
+# The Python process that prepares keyed state beside Spark's driver does not get the files of
+# ``addPyFile`` or ``--py-files``. The processors below travel whole, so it need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def marked_by_label(files_by_label: dict[str | None, int]) -> dict[str | None, int]:
     """Files that the removal policy marks: all but one where there is one label, else all."""
