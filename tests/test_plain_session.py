@@ -71,3 +71,12 @@ def test_state_processors_travel_whole():
 
 def test_detection_and_removal(plain, base):
     assert J.read_total(plain, manifest_job(plain, base, J.dedup_stream_end_to_end)).first()["n_remove"] == 1
+
+
+def test_live_files(plain, base):
+    root = real_files(base)
+    names = [("cat", "cat/a.jpg"), ("cat", "cat/b.jpg"), ("dog", "dog/c.jpg")]
+    publish_manifest(plain.createDataFrame(names, "label string, path string"), f"{base}/manifest")
+    records = service.channel_stream(plain, f"{base}/manifest")
+    J.run_stages(service.detection_on_live_files(records, f"{base}/out", f"{base}/groups", mount=root))
+    assert [r.paths for r in service.read_live_groups(plain, f"{base}/out").collect()] == [["cat/a.jpg", "cat/b.jpg"]]
