@@ -80,3 +80,7 @@ def test_live_files(plain, base):
     records = service.channel_stream(plain, f"{base}/manifest")
     J.run_stages(service.detection_on_live_files(records, f"{base}/out", f"{base}/groups", mount=root))
     assert [r.paths for r in service.read_live_groups(plain, f"{base}/out").collect()] == [["cat/a.jpg", "cat/b.jpg"]]
+
+
+def test_detection_from_announcements(plain, base):
+    assert [r.n_files for r in J.read_groups(plain, manifest_job(plain, base, J.detect_duplicates_stream)).collect()] == [2]
