@@ -84,3 +84,8 @@ def test_live_files(plain, base):
 
 def test_detection_from_announcements(plain, base):
     assert [r.n_files for r in J.read_groups(plain, manifest_job(plain, base, J.detect_duplicates_stream)).collect()] == [2]
+
+
+def test_service(plain, base):
+    row = service.run_dedup_service(plain, service.ServiceConfig(real_files(base), f"{base}/out", delay_s=0)).first()
+    assert (row.n_announced, row.n_groups, row.n_remove, row.n_summaries) == (3, 1, 1, 1)
