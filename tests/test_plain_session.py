@@ -89,3 +89,8 @@ def test_detection_from_announcements(plain, base):
 def test_service(plain, base):
     row = service.run_dedup_service(plain, service.ServiceConfig(real_files(base), f"{base}/out", delay_s=0)).first()
     assert (row.n_announced, row.n_groups, row.n_remove, row.n_summaries) == (3, 1, 1, 1)
+
+
+def test_class_counts(plain, base):
+    rows = J.read_class_counts(plain, store_job(plain, base, J.stream_class_removal_counts)).collect()
+    assert [tuple(r) for r in rows] == [("cat", 1)]
