@@ -94,3 +94,7 @@ def test_service(plain, base):
 def test_class_counts(plain, base):
     rows = J.read_class_counts(plain, store_job(plain, base, J.stream_class_removal_counts)).collect()
     assert [tuple(r) for r in rows] == [("cat", 1)]
+
+
+def test_groups(plain, base):
+    assert [r.n_files for r in J.read_groups(plain, store_job(plain, base, J.stream_duplicate_groups)).collect()] == [2]
