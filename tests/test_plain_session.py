@@ -98,3 +98,8 @@ def test_class_counts(plain, base):
 
 def test_groups(plain, base):
     assert [r.n_files for r in J.read_groups(plain, store_job(plain, base, J.stream_duplicate_groups)).collect()] == [2]
+
+
+def test_plan(plain, base):
+    rows = J.read_plan(plain, store_job(plain, base, J.stream_removal_plan)).orderBy("path").collect()
+    assert [r.action for r in rows] == ["keep", "remove"]
