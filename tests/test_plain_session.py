@@ -103,3 +103,9 @@ def test_groups(plain, base):
 def test_plan(plain, base):
     rows = J.read_plan(plain, store_job(plain, base, J.stream_removal_plan)).orderBy("path").collect()
     assert [r.action for r in rows] == ["keep", "remove"]
+
+
+def test_plan_of_a_watched_folder(plain, base):
+    root = real_files(base)
+    J.run_stages(J.stream_removal_plan(watch_directory(plain, root), f"{base}/out", root=root))
+    assert sorted(r.action for r in J.read_plan(plain, f"{base}/out").collect()) == ["keep", "remove"]
