@@ -109,3 +109,7 @@ def test_plan_of_a_watched_folder(plain, base):
     root = real_files(base)
     J.run_stages(J.stream_removal_plan(watch_directory(plain, root), f"{base}/out", root=root))
     assert sorted(r.action for r in J.read_plan(plain, f"{base}/out").collect()) == ["keep", "remove"]
+
+
+def test_total(plain, base):
+    assert J.read_total(plain, store_job(plain, base, J.stream_removal_total)).first()["n_remove"] == 1
