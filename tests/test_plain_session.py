@@ -113,3 +113,7 @@ def test_plan_of_a_watched_folder(plain, base):
 
 def test_total(plain, base):
     assert J.read_total(plain, store_job(plain, base, J.stream_removal_total)).first()["n_remove"] == 1
+
+
+def test_size_buckets(plain, base):
+    assert [r.n_files for r in J.read_size_buckets(plain, store_job(plain, base, J.stream_size_buckets)).collect()] == [3]
