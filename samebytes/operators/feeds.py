@@ -91,6 +91,9 @@ def final_sets(sets: DataFrame) -> DataFrame:
        as a chain of revisions, this decides every revision in linear work.
     4. Only sets still undecided (possible when groups overlap) are tested
        against all larger sets sharing a member.
+
+    Members are many more rows than sets, which Spark's size estimates miss. So the
+    joins ask for a shuffle; else they would be collected on the driver for a broadcast.
     """
     sets = materialize(with_set_id(sets))
     members = sets.select("size", "set_id", "n_files", F.explode("paths").alias("path"))
@@ -98,7 +101,7 @@ def final_sets(sets: DataFrame) -> DataFrame:
            .agg(F.max_by(F.struct("n_files", "set_id"), F.struct("n_files", "set_id")).alias("t"))
            .select("size", "path", F.col("t.n_files").alias("top_n"), F.col("t.set_id").alias("top_id")))
     busy, n_busy = hot_keys(members, ["size", "path"])
-    per_set = (lookup_with_hot_keys(members, ["size", "path"], top, busy, n_busy)
+    per_set = (lookup_with_hot_keys(members, ["size", "path"], top.hint("merge"), busy, n_busy)
                .groupBy("set_id", "n_files")
                .agg(F.min("top_n").alias("min_top"),
                     F.collect_set(F.when(F.col("top_n") > F.col("n_files"), F.col("top_id"))).alias("cands")))
@@ -106,17 +109,17 @@ def final_sets(sets: DataFrame) -> DataFrame:
     rest = per_set.where(F.col("min_top") > F.col("n_files"))
     cand = rest.select("set_id", "n_files", F.explode("cands").alias("other_id"))
     inside = _contained(cand, members)
-    undecided = rest.select("set_id", "n_files").join(inside, "set_id", "left_anti")
-    pairs = (members.join(undecided, ["set_id", "n_files"], "left_semi").alias("s")
-             .join(members.alias("t"), (F.col("s.size") == F.col("t.size"))
+    undecided = rest.select("set_id", "n_files").join(inside.hint("merge"), "set_id", "left_anti")
+    pairs = (members.join(undecided.hint("merge"), ["set_id", "n_files"], "left_semi").alias("s")
+             .join(members.alias("t").hint("merge"), (F.col("s.size") == F.col("t.size"))
                    & (F.col("s.path") == F.col("t.path")) & (F.col("t.n_files") > F.col("s.n_files")))
              .select(F.col("s.set_id").alias("set_id"), F.col("s.n_files").alias("n_files"),
                      F.col("t.set_id").alias("other_id"))
              .distinct())
     inside_late = _contained(pairs, members)
     final_ids = (decided_final
-                 .unionByName(undecided.select("set_id").join(inside_late, "set_id", "left_anti")))
-    return (sets.join(final_ids, "set_id", "left_semi")
+                 .unionByName(undecided.select("set_id").join(inside_late.hint("merge"), "set_id", "left_anti")))
+    return (sets.join(final_ids.hint("merge"), "set_id", "left_semi")
             .select("size", "paths", "n_files", "n_records", "last_publish_time"))
 
 
@@ -124,7 +127,7 @@ def _contained(cand: DataFrame, members: DataFrame) -> DataFrame:
     """set_id of candidate pairs (set_id, n_files, other_id) where the set lies inside other."""
     s_members = members.select("set_id", "path")
     t_members = members.select(F.col("set_id").alias("other_id"), "path")
-    hits = (cand.join(s_members, "set_id").join(t_members, ["other_id", "path"])
+    hits = (cand.join(s_members.hint("merge"), "set_id").join(t_members.hint("merge"), ["other_id", "path"])
             .groupBy("set_id", "n_files", "other_id").agg(F.count(F.lit(1)).alias("hits")))
     return hits.where(F.col("hits") == F.col("n_files")).select("set_id").distinct()
 

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from samebytes.operators import feeds
 from samebytes.plans import channels, dataset, reports
 
 
@@ -95,3 +96,11 @@ def test_removal_plan_at_scale_shape(spark, data):
     assert "SortMergeJoin" in text
     for block in _exchange_inputs(text):
         assert not re.search(r"\bcontent#", block.split("\n\n")[0]), block
+
+
+def test_final_groups_collect_no_members_for_a_broadcast(spark):
+    groups = spark.createDataFrame(
+        [(1, ["a", "b"], 2, None), (1, ["a", "b", "c"], 3, None)], "size long, paths array<string>, n_files long, publish_time timestamp")
+    final = feeds.final_groups(groups)
+    assert [r.paths for r in final.collect()] == [["a", "b", "c"]]
+    assert "Broadcast" not in _formatted(final)
