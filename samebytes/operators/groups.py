@@ -66,8 +66,9 @@ def duplicate_groups(hashed: DataFrame) -> DataFrame:
     """size, content_hash, paths, n_files per group of two or more readable files.
     A path that comes twice is not its own duplicate."""
     return (hashed.where(F.col("readable"))
-            .groupBy(*GROUP_KEY).agg(F.array_sort(F.collect_set("path")).alias("paths"))
-            .withColumn("n_files", F.size("paths").cast("bigint"))
+            .groupBy(*GROUP_KEY).agg(F.collect_set("path").alias("paths"), F.count(F.lit(1)).alias("n_rows"))
+            .where(F.col("n_rows") > 1)  # most files are alone: nothing to sort
+            .select(*GROUP_KEY, F.array_sort("paths").alias("paths"), F.size("paths").cast("bigint").alias("n_files"))
             .where(F.col("n_files") > 1))
 
 
