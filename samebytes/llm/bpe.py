@@ -21,7 +21,9 @@ NO_RANK = np.int32(2**31 - 1)
 # A text is split in pieces of about so many characters, between two words.
 PIECE_CHARS = 1 << 20
 # Strings whose symbols a worker keeps, before it starts afresh.
-KEPT_STRINGS = 1 << 20
+KEPT_STRINGS = 1 << 19
+# Strings that are held, and so merged, at a time.
+HELD_STRINGS = 1 << 17
 
 
 def byte_letters() -> list[str]:
@@ -198,7 +200,7 @@ class Encoder:
                 yield i, part if isinstance(part, int) else self.find(self.prepare(part)), False
             yield i, [], True
 
-    def _grouped(self, texts: Iterable[str | None], strings: int = 1 << 19):
+    def _grouped(self, texts: Iterable[str | None], strings: int = HELD_STRINGS):
         """Parts of consecutive texts, about ``strings`` strings at a time."""
         held, size = [], 0
         for item in self.batches(texts):

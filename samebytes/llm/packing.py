@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samebytes.llm.rows import parts_of
 from samebytes.llm.tokens import encoder
 from samebytes.session import materialize
 
@@ -94,7 +95,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         closing = np.array([end_id], np.int32)
-        for batch in batches:
+        for batch in parts_of(batches, 1024):
             rows: list[tuple[int, int, int, int, int, int]] = []
             for i, ids in enumerate(encoder(shared.value).encode(batch.column(1).to_pylist())):
                 ids = np.concatenate([ids, closing]).astype("<u4")
