@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.config import MAX_BROADCAST_ROWS
@@ -47,20 +47,23 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view("<i8")
 
 
-def describe(docs: DataFrame, words: int, kept: int = 0) -> DataFrame:
-    """(row, doc_id, n_shingles, sig, sketch, least) of each document, and rows without sig that
+def describe(docs: DataFrame, words: int, keys: dict[str, Callable[[np.ndarray], np.ndarray]] | None = None) -> DataFrame:
+    """(row, doc_id, n_shingles, sig, sketch) of each document, and rows without sig that
     hold the shingles that are frequent in one batch, with their counts.
 
-    ``least`` has the upper 63 bits of the ``kept`` smallest shingles, in order."""
+    Each of ``keys`` adds an array column: what its function makes of a set of shingles."""
+    keys = keys or {}
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
-        names = ["row", "doc_id", "n_shingles", "sig", "sketch", "least", "shingles", "counts"]
+        names = ["row", "doc_id", "n_shingles", "sig", "sketch", *keys, "shingles", "counts"]
         for batch in parts_of(batches):
             sets: dict[int, np.ndarray] = {}
-            sizes, sigs, sketches, least = [], [], [], []
+            sizes, sigs, sketches, made = [], [], [], {name: [] for name in keys}
             for text in batch.column(2):
                 own = np.unique(shingle_hashes(table, text.as_py(), words))
-                least.append((own[:kept] >> np.uint64(1)).astype(np.int64))
+                for name, make in keys.items():
+                    made[name].append(make(own).view(np.int64))
                 sketches.append(sketch(own))
                 sizes.append(len(own))
                 sigs.append(signature(own))
@@ -69,22 +72,23 @@ def describe(docs: DataFrame, words: int, kept: int = 0) -> DataFrame:
             often = counts >= max(3, len(sets) // FREQUENT)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(sigs, pa.int64()), pa.array(sketches, longs),
-                 pa.array(least, longs), pa.nulls(len(sizes), pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
+                 *(pa.array(m, longs) for m in made.values()), pa.nulls(len(sizes), pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, batch.schema.field(0).type), pa.nulls(1, batch.schema.field(1).type), pa.nulls(1, pa.int64()),
-                 pa.nulls(1, pa.int64()), pa.nulls(1, longs), pa.nulls(1, longs), pa.array([shingles[often].tobytes()]), pa.array([counts[often].astype("<i8").tobytes()])],
+                 pa.nulls(1, pa.int64()), pa.nulls(1, longs), *(pa.nulls(1, longs) for _ in keys), pa.array([shingles[often].tobytes()]), pa.array([counts[often].astype("<i8").tobytes()])],
                 names=names)
 
     longs, kind = pa.list_(pa.int64()), docs.schema["doc_id"].dataType.simpleString()
     return docs.select("row", "doc_id", F.col("text").cast("binary")).mapInArrow(
-        read, f"row long, doc_id {kind}, n_shingles long, sig long, sketch array<long>, least array<long>, shingles binary, counts binary")
+        read, f"row long, doc_id {kind}, n_shingles long, sig long, sketch array<long>, {''.join(f'{name} array<long>, ' for name in keys)}shingles binary, counts binary")
 
 
 def distinct_sets(described: DataFrame) -> DataFrame:
-    """(sig, row, first_id, n_copies, n_shingles, sketch, least) of each different set."""
+    """(sig, row, first_id, n_copies, n_shingles, sketch) of each different set, and its keys."""
+    same = [c for c in described.columns if c not in ("row", "doc_id", "sig", "shingles", "counts")]
     return described.where("n_shingles > 0").groupBy("sig").agg(
         F.min("row").alias("row"), F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"),
-        *(F.any_value(c).alias(c) for c in ("n_shingles", "sketch", "least")))
+        *(F.any_value(c).alias(c) for c in same))
 
 
 def frequent_shingles(described: DataFrame, sets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -228,12 +232,25 @@ def verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int,
     return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def linked_documents(described: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame, words: int, percent: int,
-                     likely: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def near_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sketches don't rule out."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("sig").alias(side), F.col("sketch").alias(f"{side}_sketch"),
+                                          F.col("n_shingles").alias(f"{side}_size")), side)
+    half = F.least(F.size("a_sketch"), F.size("b_sketch"))
+
+    def same_classes(column: str) -> Column:  # sizes within a factor of 2: at most twice as many
+        folded = F.zip_with(F.slice(column, 1, half), F.slice(column, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(column) > half, folded).otherwise(F.col(column))
+
+    different = F.zip_with(same_classes("a_sketch"), same_classes("b_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(different, F.lit(0), lambda total, bits: total + bits)
+    return pairs.where(differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b")
+
+
+def linked_documents(described: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(row, doc_id, n_shingles, component, component_id, n_copies) of the documents ``described``, linked where
     sets that meet in ``groups`` share ``percent`` of a hundred of their union.
-
-    ``likely`` drops pairs (a, b) that can't be linked.
     """
     fits = F.least("size", "other") * 100 >= F.greatest("size", "other") * percent
     links = reached = None
@@ -245,7 +262,7 @@ def linked_documents(described: DataFrame, classes: DataFrame, groups: DataFrame
                 F.struct(F.col("sig").alias("a"), F.col("size").alias("other"), F.col("component").alias("joined")), order).alias("x"))
             pairs = (members.join(leaders.select("gid", "x.*"), "gid").where((F.col("component") != F.col("joined")) & fits)
                      .select(F.least("a", "sig").alias("a"), F.greatest("a", "sig").alias("b")).distinct())
-            pairs = gathered(likely(pairs))
+            pairs = gathered(near_enough(pairs, classes, percent))
         else:
             pairs = gathered(near_in_groups(members, classes, percent))
         if links is not None and pairs.isEmpty():

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samebytes.llm.groups import ENTRIES, describe, distinct_sets, frequent_shingles, linked_documents, meeting, signature
@@ -83,22 +83,6 @@ def meeting_groups(docs: DataFrame, words: int, frequent: tuple[np.ndarray, np.n
     return meeting(docs.select(F.col("text").cast("binary")).mapInArrow(index, packed_schema(ENTRIES)), buckets)
 
 
-def near_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that their sketches don't rule out."""
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("sig").alias(side), F.col("sketch").alias(f"{side}_sketch"),
-                                          F.col("n_shingles").alias(f"{side}_size")), side)
-    half = F.least(F.size("a_sketch"), F.size("b_sketch"))
-
-    def same_classes(column: str) -> Column:  # sizes within a factor of 4/3: at most twice as many
-        folded = F.zip_with(F.slice(column, 1, half), F.slice(column, half + 1, half), lambda x, y: x.bitwiseXOR(y))
-        return F.when(F.size(column) > half, folded).otherwise(F.col(column))
-
-    different = F.zip_with(same_classes("a_sketch"), same_classes("b_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differ = F.aggregate(different, F.lit(0), lambda total, bits: total + bits)
-    return pairs.where(differ * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)).select("a", "b")
-
-
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """(row, doc_id, n_shingles, component, component_id, n_copies) for every document.
 
@@ -112,4 +96,4 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     classes = materialize(distinct_sets(described))
     frequent = frequent_shingles(described, classes.count())
     groups = materialize(meeting_groups(docs, words, frequent))
-    return linked_documents(described, classes, groups, docs, words, percent, lambda pairs: near_enough(pairs, classes, percent))
+    return linked_documents(described, classes, groups, docs, words, percent)

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from samebytes.llm import chat, suffixes
+from samebytes.llm import chat, minhash, suffixes
 from samebytes.llm.contamination import contaminated
 from samebytes.llm.html import main_text
 from samebytes.llm.jaccard import similar_documents
@@ -90,6 +90,14 @@ def test_many_near_copies_and_common_phrases(spark):
     assert found == linked(rows, 2, 80)
 
 
+def test_common_word_pairs_alone_bring_no_documents_together(spark, monkeypatch):
+    """Made-up texts of 40 words in any order: each pair of words is in many of them, and no two are similar."""
+    pick = random.Random(9)
+    rows = [(i, " ".join(f"word{pick.randrange(40)}" for _ in range(200))) for i in range(300)]
+    monkeypatch.setattr(minhash, "linked_documents", lambda described, classes, groups, *rest: groups)
+    assert near_copies(documents(spark.createDataFrame(rows, "doc_id long, text string")), 2, 80).count() < len(rows) / 10
+
+
 def test_near_copies_that_their_leader_resembles_neither_of(spark):
     """The long text leads the only group in both rounds, and links with no member."""
     notice = prose(42, 10)[:-1]
